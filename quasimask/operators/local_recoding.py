@@ -17,26 +17,24 @@ level, and rows of passing classes stay.  Two recoding modes exist:
 
 How it runs on Spark
 --------------------
-The rows are read once and reduced to a **class-state table**: one row per
-distinct (quasi-identifiers, level, sensitive value) with its row count
-``_n``.  Its size is bounded by the quasi-identifier domain, not by the
-number of records, and a pre-aggregating ``groupBy`` builds it, so a hot key
-costs one counter, not one task.  Each round then
-
-1. computes class size and diversity with a window over the state table
-   partitioned by the class.  A class has at most one state row per
-   (level, sensitive value), so even the largest class is a handful of
-   rows in one task;
-2. keeps the set of violating (class, level) keys;
-3. recodes and re-aggregates the state table for the next round.
-
-Rows of one class that share a level always move together, so the
-outcome of a row depends only on its original quasi-identifier tuple.  A
-**mapping** table with one row per original tuple follows the rounds by a
-left join with each round's violator set.  The records are joined to the
-final mapping once, at the end.  Adaptive execution measures each violator
-set at run time and broadcasts it only when it is small; otherwise the join
-shuffles, and skewed partitions are split.
+The records are read once and reduced to a **class-state table**: one row
+per class (per class and level in ``original`` mode) with its row count
+``_n`` and the set ``_set`` of its distinct sensitive values.  It is built
+and rebuilt with pre-aggregating ``groupBy``: each map task sends one
+partial count and one de-duplicated set per class, so a class holding a
+third of all records costs one small row per task, never a task holding
+its records.  The table is bounded by the quasi-identifier domain, not by
+the number of records.  A round is one projection (flag and recode) and
+one such aggregate, i.e. one shuffle.
+
+Rows of one class that share a level always move together, so a record's
+outcome depends only on its original quasi-identifier tuple.  A **mapping**
+table with one row per original tuple follows the rounds by a left join
+with each round's set of violating classes.  Each phase is written once to
+the checkpoint folder (state and violator sets in one job), so later work
+starts from files.  Adaptive execution broadcasts a violator set when its
+measured size is small and otherwise shuffles and splits skewed
+partitions.  The records are joined to the final mapping once, at the end.
 
 Why so few rounds
 -----------------
@@ -58,7 +56,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quasimask.functions import hierarchies as H
-from quasimask.session import cut_lineage
+from quasimask.session import materialize
 
 CURRENT = "current"
 ORIGINAL = "original"
@@ -123,68 +121,78 @@ def _orig(n: int) -> list[str]:
     return [f"o{i}" for i in range(n)]
 
 
-def _round(
-    state: DataFrame,
-    mapping: DataFrame,
-    hierarchies: Sequence[Hierarchy],
-    level: int,
-    phase: Phase,
-    mode: str,
-    track_sensitive: bool,
-) -> tuple[DataFrame, DataFrame]:
-    work = _work(len(hierarchies))
-    keys = work + (["_lvl"] if mode == ORIGINAL else [])
-    w = Window.partitionBy(*work)
-    s = state.withColumn("_size", F.sum("_n").over(w))
-    violates = F.col("_size") < F.lit(phase.k)
-    if phase.l is not None:
-        if not track_sensitive:
-            raise ValueError("an l-diversity phase needs a sensitive column")
-        # State rows are unique per (class, level, sensitive value); without
-        # levels, counting rows of the class counts its distinct values.
-        diversity = F.count(F.lit(1)).over(w) if mode == CURRENT else F.size(F.collect_set("_s").over(w))
-        s = s.withColumn("_div", diversity)
-        violates = violates | (F.col("_div") < F.lit(phase.l))
-
-    violators = s.where(violates).select(*keys).distinct().withColumn("_hit", F.lit(True))
-
-    def recoded(cols: dict[str, Column], hit: Column) -> dict[str, Column]:
-        out = {}
-        for name, h in zip(work, hierarchies):
-            if mode == CURRENT:
-                new = h.at(F.col(name), level)
-            else:
-                new = h.from_level(F.col(name), F.col("_lvl"), level)
-            out[name] = F.when(hit, new).otherwise(F.col(name))
-        if mode == ORIGINAL:
-            out["_lvl"] = F.when(hit, F.greatest(F.col("_lvl"), F.lit(level))).otherwise(F.col("_lvl"))
-        return out
-
-    group = keys + (["_s"] if track_sensitive else [])
-    next_state = (
-        s.withColumns(recoded({}, violates))
-        .groupBy(*group)
-        .agg(F.sum("_n").alias("_n"))
+def _class_stats(state: DataFrame, mode: str, track: bool) -> DataFrame:
+    """Add ``_size`` and, when tracked, ``_div`` for the class of each state row."""
+    if mode == CURRENT:
+        out = state.withColumn("_size", F.col("_n"))
+        return out.withColumn("_div", F.size("_set")) if track else out
+    # One state row per (class, level): a class spans at most a few rows.
+    w = Window.partitionBy(*[c for c in state.columns if c.startswith("q")])
+    out = state.withColumn("_size", F.sum("_n").over(w))
+    if track:
+        out = out.withColumn("_div", F.size(F.array_distinct(F.flatten(F.collect_list("_set").over(w)))))
+    return out
+
+
+def _regroup(state: DataFrame, keys: Sequence[str], track: bool) -> DataFrame:
+    """Merge state rows that now share a key: add counts, union sensitive sets."""
+    if not track:
+        return state.groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    # Spread each set over rows so the union is a plain collect_set, which
+    # de-duplicates on the map side; the count rides on the first element.
+    spread = state.select(*keys, "_n", F.posexplode_outer("_set").alias("_pos", "_v"))
+    return spread.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_pos") == 0, F.col("_n")).otherwise(F.lit(0))).alias("_n"),
+        F.collect_set("_v").alias("_set"),
     )
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    next_mapping = mapping.join(violators, on=keys, how="left").withColumns(recoded({}, hit)).drop("_hit")
-    return next_state, next_mapping
 
 
-def recode_locally(
+def _recoded(work, hierarchies, level: int, mode: str, hit: Column) -> dict[str, Column]:
+    out = {}
+    for name, h in zip(work, hierarchies):
+        if mode == CURRENT:
+            new = h.at(F.col(name), level)
+        else:
+            new = h.from_level(F.col(name), F.col("_lvl"), level)
+        out[name] = F.when(hit, new).otherwise(F.col(name))
+    if mode == ORIGINAL:
+        out["_lvl"] = F.when(hit, F.greatest(F.col("_lvl"), F.lit(level))).otherwise(F.col("_lvl"))
+    return out
+
+
+@dataclass
+class RecodingState:
+    """Class-state and mapping tables between phases of local recoding."""
+
+    qis: tuple[str, ...]
+    hierarchies: tuple[Hierarchy, ...]
+    sensitive: str | None
+    mode: str
+    state: DataFrame
+    mapping: DataFrame
+    phase_states: list[DataFrame] = field(default_factory=list)
+
+    @property
+    def keys(self) -> list[str]:
+        return _work(len(self.qis)) + (["_lvl"] if self.mode == ORIGINAL else [])
+
+    @property
+    def track(self) -> bool:
+        return self.sensitive is not None
+
+
+def begin_recoding(
     rows: DataFrame,
-    phases: Sequence[Phase],
     qis: Sequence[str] = ("location", "birth_date"),
     hierarchies: Sequence[Hierarchy] = (PATH, DATE),
     sensitive: str | None = None,
     mode: str = CURRENT,
-) -> LocalRecoding:
-    """Run the phases over ``rows`` and return the class state and the mapping.
+) -> RecodingState:
+    """Reduce ``rows`` to the class-state table and the identity mapping.
 
     ``rows`` must already have non-null quasi-identifiers (see
     :func:`quasimask.operators.transforms.fill_missing`), and a non-null
-    ``sensitive`` column when a phase has ``l``.  Rows themselves are not
-    touched; use :func:`apply_mapping` to release them.
+    ``sensitive`` column when a phase will enforce ``l``.
     """
     if mode not in (CURRENT, ORIGINAL):
         raise ValueError(f"unknown recoding mode {mode!r}")
@@ -193,34 +201,96 @@ def recode_locally(
     n = len(qis)
     work, orig = _work(n), _orig(n)
     track = sensitive is not None
-    cols = [F.col(q).cast("string").alias(w) for q, w in zip(qis, work)]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if track:
-        cols.append(F.col(sensitive).cast("string").alias("_s"))
-    state = rows.select(*cols).groupBy(*work, *(["_s"] if track else [])).agg(F.count(F.lit(1)).alias("_n"))
+        aggs.append(F.collect_set(F.col(sensitive).cast("string")).alias("_set"))
+    state = rows.groupBy(*[F.col(q).cast("string").alias(w) for q, w in zip(qis, work)]).agg(*aggs)
     if mode == ORIGINAL:
         state = state.withColumn("_lvl", F.lit(RAW_LEVEL))
-    state = cut_lineage(state)
-
-    mapping = state.groupBy(*work).agg(F.sum("_n").alias("_rows"))
-    mapping = mapping.withColumns({o: F.col(w) for o, w in zip(orig, work)})
+    state = materialize(state)
+    mapping = state.select(*work, F.col("_n").alias("_rows"), *[F.col(w).alias(o) for w, o in zip(work, orig)])
     if mode == ORIGINAL:
         mapping = mapping.withColumn("_lvl", F.lit(RAW_LEVEL))
+    return RecodingState(tuple(qis), tuple(hierarchies), sensitive, mode, state, mapping)
+
+
+def run_phase(st: RecodingState, phase: Phase) -> RecodingState:
+    """Run every round of one phase; the input state is left unchanged."""
+    if phase.l is not None and not st.track:
+        raise ValueError("an l-diversity phase needs a sensitive column")
+    top = max(h.top for h in st.hierarchies)
+    keys = st.keys
+    work = _work(len(st.qis))
+    state = st.state
+    violator_sets = []
+    levels = phase.levels(st.mode, top)
+    for level in levels:
+        s = _class_stats(state, st.mode, st.track)
+        violates = F.col("_size") < F.lit(phase.k)
+        if phase.l is not None:
+            violates = violates | (F.col("_div") < F.lit(phase.l))
+        violator_sets.append(s.where(violates).select(*keys))
+        state = _regroup(s.withColumns(_recoded(work, st.hierarchies, level, st.mode, violates)), keys, st.track)
+
+    # Store the phase's state and its violator sets with one job.
+    tagged = state.withColumn("_tag", F.lit("state"))
+    for i, v in enumerate(violator_sets):
+        tagged = tagged.unionByName(v.withColumn("_tag", F.lit(f"round{i}")), allowMissingColumns=True)
+    stored = materialize(tagged, partition_by="_tag")
+    state = stored.where(F.col("_tag") == "state").select(*state.columns)
+
+    mapping = st.mapping
+    for i, level in enumerate(levels):
+        hits = stored.where(F.col("_tag") == f"round{i}").select(*keys, F.lit(True).alias("_hit"))
+        hit = F.coalesce(F.col("_hit"), F.lit(False))
+        mapping = (
+            mapping.join(hits, on=keys, how="left")
+            .withColumns(_recoded(work, st.hierarchies, level, st.mode, hit))
+            .drop("_hit")
+        )
+    return RecodingState(
+        st.qis, st.hierarchies, st.sensitive, st.mode, state, mapping, [*st.phase_states, state]
+    )
+
+
+def finish_recoding(st: RecodingState) -> LocalRecoding:
+    """Final class table and the mapping from original tuples to released ones."""
+    work = _work(len(st.qis))
+    if st.mode == ORIGINAL:
+        merged = _regroup(st.state.drop("_lvl"), work, st.track)
+    else:
+        merged = st.state
+    cols = [*work, F.col("_n").cast("bigint").alias("class_size")]
+    if st.track:
+        cols.append(F.size("_set").cast("bigint").alias("distinct_sensitive"))
+    classes = merged.select(*cols)
+    final_mapping = materialize(st.mapping.join(classes, on=work, how="inner").drop("_lvl"))
+    return LocalRecoding(st.qis, st.sensitive, st.state, classes, final_mapping, list(st.phase_states))
 
-    top = max(h.top for h in hierarchies)
-    phase_states = []
+
+def recode_locally(
+    rows: DataFrame,
+    phases: Sequence[Phase],
+    qis: Sequence[str] = ("location", "birth_date"),
+    hierarchies: Sequence[Hierarchy] = (PATH, DATE),
+    sensitive: str | None = None,
+    mode: str = CURRENT,
+) -> LocalRecoding:
+    """Run the phases over ``rows`` and return the class state and the mapping.
+
+    Rows themselves are not touched; use :func:`apply_mapping` to release them.
+    """
+    st = begin_recoding(rows, qis, hierarchies, sensitive, mode)
     for phase in phases:
-        for level in phase.levels(mode, top):
-            state, mapping = _round(state, mapping, hierarchies, level, phase, mode, track)
-        state = cut_lineage(state)
-        mapping = cut_lineage(mapping)
-        phase_states.append(state)
+        st = run_phase(st, phase)
+    return finish_recoding(st)
 
-    aggs = [F.sum("_n").alias("class_size")]
-    if track:
-        aggs.append(F.count_distinct("_s").alias("distinct_sensitive"))
-    classes = state.groupBy(*work).agg(*aggs)
-    final_mapping = mapping.join(classes, on=work, how="inner").drop("_lvl")
-    return LocalRecoding(tuple(qis), sensitive, state, classes, final_mapping, phase_states)
+
+def released_classes(result: LocalRecoding) -> DataFrame:
+    """Final classes under the quasi-identifier names."""
+    work = result.work_columns
+    rest = [c for c in result.classes.columns if c not in work]
+    return result.classes.select(*[F.col(w).alias(q) for w, q in zip(work, result.qis)], *rest)
 
 
 def apply_mapping(rows: DataFrame, result: LocalRecoding, extra: Sequence[str] = ("class_size",)) -> DataFrame:

@@ -55,6 +55,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the checkpoint folder and read it back.
+
+    One job computes the plan a single time; later plans start from the
+    files, and a lost executor costs only a re-read.  Without a configured
+    checkpoint folder ``df`` is returned unchanged.
+    """
+    spark = df.sparkSession
+    ckpt = checkpoint_dir(spark)
+    if ckpt is None:
+        return df
+    path = f"{ckpt.rstrip('/')}/quasimask-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write releases.
 
