@@ -408,3 +408,65 @@ def approx_class_count(spark, folder):
 
 def approx_class_size_quantiles(spark, folder):
     return R.approx_class_size_quantiles(records(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def _stream_paths(spark, name):
+    root = _job_root(spark, name)
+    return root, f"{root}/checkpoint"
+
+
+def stream_class_sizes(spark, folder):
+    """Keep class sizes current while records stream in; returns the published table."""
+    from quasimask.streaming import case_streams as S
+
+    root, ckpt = _stream_paths(spark, "stream_class_sizes")
+    src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
+    S.keep_class_sizes(src, f"{root}/table", ckpt).awaitTermination()
+    return spark.read.parquet(f"{root}/table").select("location", "birth_date", "class_size", "last_received_at")
+
+
+def stream_k_risk(spark, folder):
+    """Keep records-below-k counts current while records stream in."""
+    from quasimask.streaming import case_streams as S
+
+    root, ckpt = _stream_paths(spark, "stream_k_risk")
+    src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
+    S.keep_k_risk(src, f"{root}/table", ckpt).awaitTermination()
+    return spark.read.parquet(f"{root}/table").select("k", "classes_below", "rows_below", "rows_total", "share_below")
+
+
+def stream_latest_versions(spark, folder):
+    """Upsert case versions as they stream in; returns the table keyed by case."""
+    from quasimask.streaming import case_streams as S
+
+    root, ckpt = _stream_paths(spark, "stream_latest_versions")
+    schema = records(spark, folder).schema
+    src = S.file_stream(spark, folder, "case_records", schema)
+    S.keep_latest_versions(src, f"{root}/table", ckpt).awaitTermination()
+    return spark.read.parquet(f"{root}/table").select(*schema.fieldNames())
+
+
+def stream_read_records(spark, folder):
+    """Parse export lines as they arrive; returns the current parsed records."""
+    from quasimask.streaming import case_streams as S
+
+    root, ckpt = _stream_paths(spark, "stream_read_records")
+    src = S.file_stream(spark, folder, "case_files", _lines(spark, folder).schema)
+    S.keep_parsed_records(src, f"{root}/landing", f"{root}/parsed", f"{root}/quarantine", ckpt).awaitTermination()
+    return spark.read.parquet(f"{root}/parsed").select("file_name", "line_no", *CF.RECORD_COLUMNS)
+
+
+def stream_release_refresh(spark, folder):
+    """Re-issue the k=4, l=3 local release as notifications arrive; returns the latest release."""
+    from quasimask.streaming import case_streams as S
+
+    root, ckpt = _stream_paths(spark, "stream_release_refresh")
+    src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
+    S.keep_release(src, f"{root}/landing", f"{root}/release", ckpt, K, L3).awaitTermination()
+    landed = spark.read.parquet(f"{root}/landing").drop("batch_id")
+    return L.local_release(landed, K, L3).rows
