@@ -470,3 +470,23 @@ def stream_release_refresh(spark, folder):
     S.keep_release(src, f"{root}/landing", f"{root}/release", ckpt, K, L3).awaitTermination()
     landed = spark.read.parquet(f"{root}/landing").drop("batch_id")
     return L.local_release(landed, K, L3).rows
+
+
+# ---------------------------------------------------------------------------
+# Attacks on releases
+# ---------------------------------------------------------------------------
+
+
+def release_linkage_risk(spark, folder):
+    """Records narrowed below k when the six local sweep releases are linked."""
+    from quasimask.operators.inference import linkage_risk
+
+    rels = L.local_releases(records(spark, folder), L.LOCAL_PAIRS)
+    return linkage_risk([(r.k, r.l, r.recoding.mapping) for r in rels])
+
+
+def attribute_inference_risk(spark, folder):
+    """Held-out accuracy of predicting race/colour from the k=4, l=3 release's classes."""
+    from quasimask.operators.inference import inference_risk
+
+    return inference_risk(_release(spark, folder).rows)

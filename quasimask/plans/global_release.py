@@ -27,7 +27,7 @@ from quasimask.operators.transforms import (
     generalize_table,
     mask_identifiers,
 )
-from quasimask.sources.release_writer import write_release
+from quasimask.sources.release_writer import write_releases
 
 # The (k, l) pairs of the standard full-domain sweep; l is only a label here.
 GLOBAL_PAIRS = ((2, 2), (4, 2), (4, 3), (4, 4), (8, 2), (8, 3), (8, 4))
@@ -167,11 +167,20 @@ def global_level_grid(records: DataFrame, ks: Sequence[int] = GRID_KS) -> DataFr
 
 
 def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS) -> DataFrame:
-    """The sweep job: summaries, and with ``root`` every non-empty release written."""
+    """The sweep job: summaries, and with ``root`` every non-empty release written.
+
+    All non-empty releases are written by one job into ``root/release/k=K/l=L``.
+    """
     summary = global_sweep(records, pairs)
-    if root is not None:
-        kept = {row["k"]: row["rows_kept"] for row in summary.select("k", "rows_kept").distinct().collect()}
-        for k, l in pairs:
-            if kept.get(k, 0) > 0:
-                write_release(global_release(records, k).rows, f"{root}/release", k, l)
+    if root is None:
+        return summary
+    summary = summary.cache()
+    kept = {(r["k"], r["l"]) for r in summary.where(F.col("rows_kept") > 0).select("k", "l").collect()}
+    out = None
+    for k, l in pairs:
+        if (k, l) in kept:
+            part = global_release(records, k).rows.withColumns({"k": F.lit(k), "l": F.lit(l)})
+            out = part if out is None else out.unionByName(part)
+    if out is not None:
+        write_releases(out, f"{root}/release")
     return summary

@@ -29,7 +29,7 @@ from quasimask.operators.local_recoding import (
     run_phase,
 )
 from quasimask.operators.transforms import IDENTIFIERS, QUASI_IDENTIFIERS, SENSITIVE, fill_missing, mask_identifiers
-from quasimask.sources.release_writer import write_release
+from quasimask.sources.release_writer import write_release, write_releases
 
 # The (k, l) pairs of the standard local sweep.
 LOCAL_PAIRS = ((2, 2), (4, 2), (4, 3), (8, 2), (8, 3), (8, 4))
@@ -235,17 +235,34 @@ def sweep_diversity_histograms(releases: Sequence[LocalRelease]) -> DataFrame:
     return out
 
 
+def _tagged_union(parts: Sequence[tuple[LocalRelease, DataFrame]]) -> DataFrame | None:
+    out = None
+    for rel, df in parts:
+        tagged = df.withColumns({"k": F.lit(rel.k).cast("int"), "l": F.lit(rel.l).cast("int")})
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
 def run_local_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = LOCAL_PAIRS) -> DataFrame:
     """The full sweep job: every pair's summary; with ``root``, also its files.
 
     Under ``root`` each passing pair's release and class report, and every
     pair's largest classes and diversity histogram, go to their own
-    ``k=K/l=L`` folders.
+    ``k=K/l=L`` folders.  Each kind of output is written by one job for
+    all pairs, and the audits of all pairs come from one summary job.
     """
     releases = local_releases(records, pairs)
-    if root is not None:
-        for rel in releases:
-            rel.write(root)
-            write_release(rel.largest_classes(), f"{root}/largest_classes", rel.k, rel.l)
-            write_release(rel.diversity_histogram(), f"{root}/diversity_histogram", rel.k, rel.l)
-    return sweep_summary(releases)
+    summary = sweep_summary(releases)
+    if root is None:
+        return summary
+    summary = summary.cache()
+    passing = {(r["k"], r["l"]) for r in summary.where("satisfies_k AND satisfies_l").select("k", "l").collect()}
+    ok = [rel for rel in releases if (rel.k, rel.l) in passing]
+    if ok:
+        write_releases(_tagged_union([(rel, rel.rows) for rel in ok]), f"{root}/release")
+        write_releases(_tagged_union([(rel, rel.class_report()) for rel in ok]), f"{root}/class_report")
+    top = _tagged_union([(rel, C.largest_classes(rel.classes, rel.recoding.qis)) for rel in releases])
+    write_releases(top, f"{root}/largest_classes")
+    hist = _tagged_union([(rel, M.diversity_histogram(rel.classes, rel.l).drop("l")) for rel in releases])
+    write_releases(hist, f"{root}/diversity_histogram")
+    return summary

@@ -56,6 +56,23 @@ def write_release(df: DataFrame, root: str, k: int, l: int) -> str:
     return path
 
 
+def write_releases(df: DataFrame, root: str) -> None:
+    """Write several releases at once: ``df`` carries ``k`` and ``l`` columns.
+
+    One job writes every ``root/k=K/l=L`` folder; the ``k`` and ``l``
+    columns become the folder names and are not repeated in the files.
+    Only the folders of the pairs present are replaced.
+    """
+    text = as_text_columns(df.withColumns({"k": df["k"].cast("int"), "l": df["l"].cast("int")}))
+    (
+        text.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy("k", "l")
+        .csv(root.rstrip("/"))
+    )
+
+
 def read_release(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a written release back as text columns."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
