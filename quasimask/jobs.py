@@ -490,3 +490,8 @@ def attribute_inference_risk(spark, folder):
     from quasimask.operators.inference import inference_risk
 
     return inference_risk(_release(spark, folder).rows)
+
+
+def invalid_case_records(spark, folder):
+    """Records failing any shape check, with all their columns and the four flags."""
+    return Q.quarantine_invalid(records(spark, folder))
