@@ -71,7 +71,8 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is given so that an empty result, which leaves no data files, reads back too.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

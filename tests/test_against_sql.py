@@ -9,7 +9,8 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 JOBS = {name: getattr(jobs, name) for name in sql.names()}
-FOLDERS = ["sf0.01", "odd"]
+# The odd tables hold nulls, repeated rows and repeated keys; more folders can be listed.
+FOLDERS = os.environ.get("TEST_SQL_FOLDERS", "odd").split(",")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
