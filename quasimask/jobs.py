@@ -202,8 +202,10 @@ def precision(spark, folder):
 
 def precision_after_l(spark, folder):
     rel = _release(spark, folder)
-    after_k = rel.precision_after_k().first()["precision"]
-    return rel.precision().select("precision", F.lit(after_k).cast("double").alias("precision_after_k"))
+    after_k = rel.precision_after_k().select(F.lit(1).alias("_one"), F.col("precision").alias("precision_after_k"))
+    final = rel.precision().withColumn("_one", F.lit(1))
+    # Both sides are one-row aggregates, so the join is bounded by construction.
+    return final.join(F.broadcast(after_k), on="_one").select("precision", F.col("precision_after_k").cast("double"))
 
 
 def average_class_size(spark, folder):
@@ -303,11 +305,13 @@ def precision_weighted(spark, folder):
 
 def record_counts(spark, folder):
     recs = records(spark, folder)
-    kept = G.global_release(recs, K).kept_classes.agg(F.coalesce(F.sum("class_size"), F.lit(0)).alias("k"))
-    total = recs.agg(F.count(F.lit(1)).alias("n"))
-    n = total.first()["n"]
-    return kept.select(
-        F.lit(n).cast("bigint").alias("input_rows"),
+    kept = G.global_release(recs, K).kept_classes.agg(
+        F.lit(1).alias("_one"), F.coalesce(F.sum("class_size"), F.lit(0)).alias("k")
+    )
+    total = recs.agg(F.lit(1).alias("_one"), F.count(F.lit(1)).alias("n"))
+    # Both sides are one-row aggregates, so the join is bounded by construction.
+    return kept.join(F.broadcast(total), on="_one").select(
+        F.col("n").cast("bigint").alias("input_rows"),
         F.col("k").cast("bigint").alias("kept_rows"),
         (F.col("k") > 0).alias("any_kept"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,32 +76,46 @@ def inference_risk(
     that overall value alone.  Rows are split by a hash of ``key`` so all
     versions of one case fall on the same side.  One row: train and test
     rows, target values, model accuracy, chance accuracy and their ratio.
+
+    The rows are read once and reduced to one row per (feature tuple,
+    target value) with its train and test counts; the model, the scoring
+    and the chance value are aggregates over that table and over one row
+    per target value, so the whole measure is a single job with no
+    intermediate results on the driver.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(100))
-    split = release.select(*features, target, (bucket < test_share_percent).alias("_test"))
-    train = split.where(~F.col("_test"))
-    test = split.where(F.col("_test"))
-    counts = train.groupBy(*features, target).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*features).orderBy(F.col("_c").desc(), F.col(target).asc())
-    model = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*features, F.col(target).alias("_pred"))
-    overall = train.groupBy(target).agg(F.count(F.lit(1)).alias("_c"))
-    top = overall.orderBy(F.col("_c").desc(), F.col(target).asc()).limit(1).select(F.col(target).alias("_chance"))
-    chance_value = top.first()
-    chance = chance_value["_chance"] if chance_value else None
-    scored = test.join(model, on=list(features), how="left").withColumn("_pred", F.coalesce("_pred", F.lit(chance)))
-    metrics = scored.agg(
-        F.count(F.lit(1)).cast("bigint").alias("test_rows"),
-        F.sum(F.when(F.col("_pred") == F.col(target), 1).otherwise(0)).cast("bigint").alias("_hits"),
-        F.sum(F.when(F.col(target) == F.lit(chance), 1).otherwise(0)).cast("bigint").alias("_chance_hits"),
+    features = list(features)
+    is_test = F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < F.lit(test_share_percent)
+    cells = release.groupBy(*features, target).agg(
+        F.sum(F.when(is_test, 0).otherwise(1)).cast("bigint").alias("_train"),
+        F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("_test"),
+    )
+    # Most frequent value first, then the smallest value: the smallest (-count, value).
+    rank = F.struct(-F.col("_train"), F.col(target))
+    model = cells.where(F.col("_train") > 0).groupBy(*features).agg(F.min_by(F.col(target), rank).alias("_pred"))
+    scored = cells.join(model, on=features, how="left")
+    per_value = scored.groupBy(target).agg(
+        F.sum("_train").alias("_train"),
+        F.sum("_test").alias("_test"),
+        F.sum(F.when(F.col("_pred").isNull(), F.col("_test")).otherwise(0)).alias("_unseen"),
+        F.sum(F.when(F.col("_pred") == F.col(target), F.col("_test")).otherwise(0)).alias("_hits"),
+    )
+    # Only values seen in training can be the chance value.
+    chance_rank = F.when(F.col("_train") > 0, F.struct(-F.col("_train"), F.col(target)))
+    totals = per_value.agg(
+        F.coalesce(F.sum("_train"), F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce(F.sum("_test"), F.lit(0)).cast("bigint").alias("test_rows"),
+        F.count(F.when(F.col("_train") > 0, 1)).cast("bigint").alias("target_values"),
+        F.coalesce(F.sum("_hits"), F.lit(0)).alias("_seen_hits"),
+        F.coalesce(F.min_by("_unseen", chance_rank), F.lit(0)).alias("_unseen_hits"),
+        F.coalesce(F.min_by("_test", chance_rank), F.lit(0)).alias("_chance_hits"),
     )
-    train_rows = train.count()
-    classes = overall.count()
-    acc = F.try_divide(F.col("_hits").cast("double"), F.col("test_rows").cast("double"))
-    base = F.try_divide(F.col("_chance_hits").cast("double"), F.col("test_rows").cast("double"))
-    return metrics.select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
+    tests = F.col("test_rows").cast("double")
+    acc = F.try_divide((F.col("_seen_hits") + F.col("_unseen_hits")).cast("double"), tests)
+    base = F.try_divide(F.col("_chance_hits").cast("double"), tests)
+    return totals.select(
+        "train_rows",
         "test_rows",
-        F.lit(classes).cast("bigint").alias("target_values"),
+        "target_values",
         acc.alias("accuracy"),
         base.alias("chance_accuracy"),
         F.try_divide(acc, base).alias("lift"),

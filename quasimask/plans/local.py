@@ -184,9 +184,11 @@ def l_diversify(
 
 
 def sweep_summary(releases: Sequence[LocalRelease]) -> DataFrame:
-    """One row per release with its audit and quality figures."""
+    """One row per release with its audit and quality figures, computed by one job."""
     parts = []
+    precisions = []
     for rel in releases:
+        tag = [F.lit(rel.k).cast("int").alias("k"), F.lit(rel.l).cast("int").alias("l")]
         stats = rel.classes.agg(
             F.coalesce(F.sum("class_size"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).cast("bigint").alias("classes"),
@@ -194,19 +196,24 @@ def sweep_summary(releases: Sequence[LocalRelease]) -> DataFrame:
             F.coalesce(F.bool_and(F.col("distinct_sensitive") >= rel.l), F.lit(True)).alias("satisfies_l"),
             F.max("class_size").cast("bigint").alias("max_class_size"),
         )
-        mean = F.coalesce(F.try_divide(F.col("rows").cast("double"), F.col("classes").cast("double")), F.lit(0.0))
-        part = stats.select(
-            F.lit(rel.k).cast("int").alias("k"),
-            F.lit(rel.l).cast("int").alias("l"),
-            "rows",
-            "classes",
-            mean.alias("mean_class_size"),
-            F.lit(rel.precision_after_k().first()["precision"]).cast("double").alias("precision_after_k"),
-            "satisfies_k",
-            "satisfies_l",
-            "max_class_size",
-        )
-        parts.append(part)
+        parts.append(stats.select(*tag, "*"))
+        precisions.append(rel.precision_after_k().select(*tag, F.col("precision").alias("precision_after_k")))
+    stats = _union(parts)
+    mean = F.coalesce(F.try_divide(F.col("rows").cast("double"), F.col("classes").cast("double")), F.lit(0.0))
+    return stats.join(_union(precisions), on=["k", "l"], how="inner").select(
+        "k",
+        "l",
+        "rows",
+        "classes",
+        mean.alias("mean_class_size"),
+        F.col("precision_after_k").cast("double"),
+        "satisfies_k",
+        "satisfies_l",
+        "max_class_size",
+    )
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
