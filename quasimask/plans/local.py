@@ -250,6 +250,38 @@ def _tagged_union(parts: Sequence[tuple[LocalRelease, DataFrame]]) -> DataFrame
     return out
 
 
+def released_together(records: DataFrame, releases: Sequence[LocalRelease]) -> DataFrame:
+    """Rows of several releases of the same records, tagged with ``k`` and ``l``, from one join.
+
+    The mappings are joined on the original tuple into one row per tuple
+    holding every release's values.  The records then meet that table once,
+    so they are shuffled (or streamed past a broadcast mapping) once for all
+    releases rather than once per release, and an explode yields one row
+    per record and release.  The result equals the union of each release's
+    ``rows`` with its ``k`` and ``l`` appended.
+    """
+    prepared = prepare(records)
+    qis = list(releases[0].recoding.qis)
+    orig = [f"o{i}" for i in range(len(qis))]
+    combined = None
+    for i, rel in enumerate(releases):
+        values = F.struct(
+            F.lit(rel.k).cast("int").alias("k"),
+            F.lit(rel.l).cast("int").alias("l"),
+            *[F.col(f"q{j}").alias(q) for j, q in enumerate(qis)],
+            *RELEASE_STATS,
+        )
+        part = rel.recoding.mapping.select(*orig, values.alias(f"_r{i}"))
+        combined = part if combined is None else combined.join(part, on=orig, how="inner")
+    combined = combined.select(
+        *[F.col(o).alias(q) for o, q in zip(orig, qis)],
+        F.array(*[F.col(f"_r{i}") for i in range(len(releases))]).alias("_rels"),
+    )
+    joined = prepared.join(combined, on=qis, how="inner").withColumn("_r", F.explode("_rels"))
+    cols = [F.col(f"_r.{c}").alias(c) if c in qis else F.col(c) for c in prepared.columns]
+    return joined.select(*cols, *[F.col(f"_r.{c}").alias(c) for c in (*RELEASE_STATS, "k", "l")])
+
+
 def run_local_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = LOCAL_PAIRS) -> DataFrame:
     """The full sweep job: every pair's summary; with ``root``, also its files.
 
@@ -266,7 +298,7 @@ def run_local_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[
     passing = {(r["k"], r["l"]) for r in summary.where("satisfies_k AND satisfies_l").select("k", "l").collect()}
     ok = [rel for rel in releases if (rel.k, rel.l) in passing]
     if ok:
-        write_releases(_tagged_union([(rel, rel.rows) for rel in ok]), f"{root}/release")
+        write_releases(released_together(records, ok), f"{root}/release")
         write_releases(_tagged_union([(rel, rel.class_report()) for rel in ok]), f"{root}/class_report")
     top = _tagged_union([(rel, C.largest_classes(rel.classes, rel.recoding.qis)) for rel in releases])
     write_releases(top, f"{root}/largest_classes")

@@ -1,10 +1,13 @@
-"""The original-value local release: every released tuple is one level of its original tuple."""
+"""Local releases: original-value recoding keeps one level per tuple; several releases come from one join."""
 
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quasimask.operators.local_recoding import ORIGINAL
 from quasimask.plans import local as L
+from tests.compare import rows_of
 from tests.conftest import data_dir
 
 
@@ -46,3 +49,14 @@ def test_original_release_moves_both_values_to_one_level(spark):
     assert audit.satisfies_k == all(c.class_size >= 4 for c in classes.values())
     assert audit.satisfies_l == all(c.distinct_sensitive >= 3 for c in classes.values())
     assert rel.rows.count() == recs.count()
+
+
+def test_releases_from_one_join_equal_each_release(spark):
+    recs = spark.read.parquet(os.path.join(data_dir(), "odd", "case_records.parquet"))
+    rels = L.local_releases(recs, ((2, 2), (4, 3), (8, 4)))
+    together = L.released_together(recs, rels)
+    want = Counter()
+    for rel in rels:
+        want.update(rows_of(rel.rows.withColumns({"k": F.lit(rel.k).cast("int"), "l": F.lit(rel.l).cast("int")})))
+    assert together.columns == [*rels[0].rows.columns, "k", "l"]
+    assert Counter(rows_of(together)) == want
