@@ -166,6 +166,42 @@ def global_level_grid(records: DataFrame, ks: Sequence[int] = GRID_KS) -> DataFr
     return out
 
 
+def released_together(
+    records: DataFrame, pairs: Sequence[tuple[int, int]], identifiers: Sequence[str] = IDENTIFIERS
+) -> DataFrame:
+    """Kept rows of several full-domain releases, tagged with ``k`` and ``l``.
+
+    Pairs sharing a level pair generalise every row the same way, so the
+    records are generalised once per distinct level pair, not once per
+    pair.  Class sizes come from the cell table, and each class carries the
+    list of pairs whose k it meets; one join of the generalised records
+    with that class list and an explode yield every kept row of every pair.
+    The result equals the union of each pair's ``global_release(...).rows``
+    with its ``k`` and ``l`` appended.
+    """
+    cells = record_cells(records)
+    masked = mask_identifiers(records, identifiers)
+    by_levels: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for k, l in pairs:
+        by_levels.setdefault(level_policy(k), []).append((k, l))
+    out = None
+    for (a, b), group in by_levels.items():
+        size = F.col("class_size")
+        tags = F.filter(
+            F.array(*[F.struct(F.lit(k).cast("int").alias("k"), F.lit(l).cast("int").alias("l")) for k, l in group]),
+            lambda t: size >= t["k"],
+        )
+        classes = cell_classes(cells, a, b).select(*QIS3, tags.alias("_tags")).where(F.size("_tags") > 0)
+        generalized = generalize_table(masked, a, b)
+        part = (
+            generalized.join(classes, on=list(QIS3), how="inner")
+            .withColumn("_t", F.explode("_tags"))
+            .select(*generalized.columns, "_t.k", "_t.l")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS) -> DataFrame:
     """The sweep job: summaries, and with ``root`` every non-empty release written.
 
@@ -176,11 +212,7 @@ def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple
         return summary
     summary = summary.cache()
     kept = {(r["k"], r["l"]) for r in summary.where(F.col("rows_kept") > 0).select("k", "l").collect()}
-    out = None
-    for k, l in pairs:
-        if (k, l) in kept:
-            part = global_release(records, k).rows.withColumns({"k": F.lit(k), "l": F.lit(l)})
-            out = part if out is None else out.unionByName(part)
-    if out is not None:
-        write_releases(out, f"{root}/release")
+    chosen = [(k, l) for k, l in pairs if (k, l) in kept]
+    if chosen:
+        write_releases(released_together(records, chosen), f"{root}/release")
     return summary
