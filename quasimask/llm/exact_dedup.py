@@ -46,3 +46,9 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
+    dropped = exact_copies(docs, id_column, text_column).where(~F.col("kept")).select(F.col(id_column).alias("dropped_id"))
+    return docs.join(dropped.distinct(), docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")

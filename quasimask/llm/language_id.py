@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,21 +24,22 @@ class LanguageModel:
     """Log probabilities of languages given a known word or n-gram, one row per entry."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, list[float]]
+    grams: dict[str, list[float]]
 
 
-def _log_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Languages' log shares of an entry, from its frequency in each language."""
-    rates = (counts + 0.1) / (totals + 1)
-    return np.log(rates / rates.sum())
+def _log_shares(counts: dict[str, list[float]], totals: np.ndarray) -> dict[str, list[float]]:
+    """Languages' log shares of every entry seen three times or more, from its frequency in each language."""
+    kept = [key for key, row in counts.items() if sum(row) >= 3]
+    rates = (np.array([counts[key] for key in kept]).reshape(len(kept), len(totals)) + 0.1) / (totals + 1)
+    return dict(zip(kept, np.log(rates / rates.sum(axis=1, keepdims=True)).tolist()))
 
 
 def learn_languages(
     docs: DataFrame,
     language: Column,
     most_documents: int = 20_000,
-    most_words: int = 200_000,
+    most_words: int = 100_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LanguageModel:
@@ -57,38 +59,34 @@ def learn_languages(
     rows = counted.orderBy(F.desc("count"), "word", "language").limit(most_words).collect()
     languages = sorted({r["language"] for r in rows})
     place = {name: i for i, name in enumerate(languages)}
-    by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
+    by_word: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(languages))
+    by_gram: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(languages))
     for row in rows:
-        by_word[row["word"]][place[row["language"]]] += row["count"]
-    totals = np.sum(list(by_word.values()), axis=0) if by_word else np.zeros(0)
-    by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for word, counts in by_word.items():
-        for gram in _grams(word):
-            by_gram[gram] += np.sqrt(counts)
-    gram_totals = np.sum([v for k, v in by_gram.items() if len(k) == 1], axis=0) if by_gram else totals
-    return LanguageModel(
-        languages,
-        {w: _log_shares(c, totals) for w, c in by_word.items() if c.sum() >= 3},
-        {g: _log_shares(c, gram_totals) for g, c in by_gram.items() if c.sum() >= 3},
-    )
-
-
-def _grams(word: str, sizes: range = range(LONGEST_GRAM, 0, -1)) -> Iterator[str]:
+        at = place[row["language"]]
+        by_word[row["word"]][at] += row["count"]
+        seen = math.sqrt(row["count"])
+        for size in range(1, LONGEST_GRAM + 1):
+            for gram in _grams(row["word"], size):
+                by_gram[gram][at] += seen
+    word_totals = np.sum([*by_word.values(), [0.0] * len(languages)], axis=0)
+    gram_totals = np.sum([*(v for k, v in by_gram.items() if len(k) == 1), [0.0] * len(languages)], axis=0)
+    return LanguageModel(languages, _log_shares(by_word, word_totals), _log_shares(by_gram, gram_totals))
+
+
+def _grams(word: str, size: int) -> list[str]:
     edged = f"^{word}$"
-    for size in sizes:
-        for start in range(len(edged) - size + 1):
-            yield edged[start : start + size]
+    return [edged[start : start + size] for start in range(len(edged) - size + 1)]
 
 
-def score_word(model: LanguageModel, word: str) -> np.ndarray:
+def score_word(model: LanguageModel, word: str) -> list[float]:
     """Log shares of the languages for one word, from the longest n-grams known if the word is not."""
     if word in model.words:
         return model.words[word]
     for size in range(LONGEST_GRAM, 0, -1):
-        found = [model.grams[g] for g in _grams(word, range(size, size - 1, -1)) if g in model.grams]
+        found = list(filter(None, map(model.grams.get, _grams(word, size))))
         if found:
-            return np.mean(found, axis=0)
-    return np.zeros(len(model.languages))
+            return [sum(shares) / len(found) for shares in zip(*found)]
+    return [0.0] * len(model.languages)
 
 
 class WordScores(dict):

@@ -19,7 +19,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}")
 
-KINDS = ("assign", "access", "hex", "random")
+BASE_KINDS = ("assign", "access", "hex")
+KINDS = (*BASE_KINDS, "random")
 VALUES_SQL = "array<struct<kind:string,start:int,end:int,digest:binary>>"
 VALUE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])
 

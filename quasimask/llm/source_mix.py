@@ -27,8 +27,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     Sources in code point order (null last) take the ``weights`` in turn and
     share ``share`` times all words.  No source gives more than ``most_copies``
     times what it has; the excess goes to the others by weight until none is
-    above.  That ends at one common level of words per unit of weight, which is
-    found here from running sums over the sources in the order they fill up.
+    above.  That ends at one common level of words per unit of weight.  Taking
+    the sources in the order they fill up, and sharing what is left among the
+    rest, the level rises while sources overflow and falls after that; so it is
+    the largest of those running levels.
     """
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (place % len(weights) + 1).cast("int"))
@@ -38,9 +40,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = share * F.sum("source_size").over(everything)
-    rows = rows.withColumn("level", (total - full) / open_weight).withColumn("fills_at", F.col("most") / F.col("weight"))
-    level = F.min(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(everything)
-    target = F.least(F.col("most"), F.coalesce(level * F.col("weight"), F.col("most")))
+    level = F.max("level").over(everything)
+    rows = rows.withColumn("level", (total - full) / open_weight)
+    target = F.least(F.col("most"), level * F.col("weight"))
     return rows.select("source", "source_size", "rows", target.alias("target"))
 
 
@@ -75,6 +77,14 @@ def pair_up(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
     return rows.assign(part=part)
 
 
+def settle(group: pd.DataFrame) -> pd.DataFrame:
+    return pair_up(group, last=False)
+
+
+def settle_last(group: pd.DataFrame) -> pd.DataFrame:
+    return pair_up(group, last=True)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -125,9 +135,8 @@ def mix_sources(
     open_rows = expected
     while True:
         last = nodes <= 1
-        rounded = materialize(
-            open_rows.groupBy("source", "node").applyInPandas(lambda group, last=last: pair_up(group, last), expected.schema)
-        )
+        round_group = settle_last if last else settle
+        rounded = materialize(open_rows.groupBy("source", "node").applyInPandas(round_group, expected.schema))
         is_open = (F.col("part") > 0) & (F.col("part") < 1)
         settled.append(rounded.where(~is_open))
         if last:
@@ -141,3 +150,16 @@ def mix_sources(
     return result.select(
         F.col("id").alias(id_column), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
+
+
+def repeat_to_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, with all their columns.
+
+    Takes the options of :func:`mix_sources`.  Rows that repeat an id are each
+    taken as often as the first of them.  Rows without words are not taken.
+    """
+    mixed = mix_sources(docs, id_column=id_column, **options)
+    taken = mixed.where("copies > 0").groupBy(F.col(id_column).alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
+    joined = docs.join(taken, docs[id_column].eqNullSafe(taken["taken_id"]))
+    copies = joined.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
+    return copies.select(*(docs[c] for c in docs.columns))

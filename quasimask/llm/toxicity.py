@@ -29,18 +29,23 @@ DROP_COST = 1.5
 SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]+){2,}[^\W_](?!\w)")
 SEPARATORS = re.compile(r"[ .*_-]+")
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
-PREFIXES = (4, 5)
 LONGEST_WORD = 40
 CACHE_WORDS = 1_000_000
 
 
 @dataclass
 class ToxicityModel:
-    """``letters``: log probability of a letter after two others; ``unseen``: of any other; ``evidence``: P(toxic) per feature."""
+    """What texts are judged by.
+
+    ``letters``: log probability of a letter after two others; ``unseen``: of any
+    other.  ``evidence``: by how much a word raises the log odds of a toxic
+    text; ``without``: the log odds of a text that holds none of these words.
+    """
 
     letters: dict[str, float]
     unseen: float
     evidence: dict[str, float]
+    without: float
 
 
 def restore_word(word: str, letters: dict[str, float], unseen: float) -> str:
@@ -73,32 +78,36 @@ def restore_word(word: str, letters: dict[str, float], unseen: float) -> str:
     return min((cost - letters.get(state + "$", unseen), text) for state, (cost, text) in paths.items())[1]
 
 
-def features(word: str) -> list[str]:
-    """What a restored word is judged by: itself and how it begins."""
-    return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n)]
-
-
 def _plain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, how many toxic and clean texts hold each feature, and how often letters follow each other."""
+    """Per batch, where toxic texts hold each word, how many clean texts do, and how often letters follow each other."""
     for batch in batches:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
+        places: set[tuple[str, str]] = set()
+        clean: Counter = Counter()
         trigrams: Counter = Counter()
+        texts = [0, 0]
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = {w for w in (w.strip(EDGES) for w in set(text.lower().split())) if w.isalpha()}
-            seen[toxic].update({f for w in words for f in features(w)})
+            written = [w.strip(EDGES) for w in text.lower().split()]
+            words = {w for w in set(written) if w.isalpha()}
+            texts[toxic] += 1
+            if toxic:
+                around = ["", *written, ""]
+                first = dict(zip(reversed(written), range(len(written), 0, -1)))
+                places.update((w, f"{around[first[w] - 1]} {around[first[w] + 1]}") for w in words)
+            else:
+                clean.update(words)
             for word in words:
                 edged = f"^^{word}$"
                 trigrams.update(edged[i : i + 3] for i in range(len(edged) - 2))
-        keys = [*(seen[0].keys() | seen[1].keys())]
-        grams = list(trigrams)
+        held, near = map(list, zip(*places)) if places else ([], [])
+        words, grams = list(clean), list(trigrams)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(["word"] * len(keys) + ["letters"] * len(grams)),
-                pa.array(keys + grams, pa.string()),
-                pa.array([seen[1][k] for k in keys] + [trigrams[g] for g in grams], pa.int64()),
-                pa.array([seen[0][k] for k in keys] + [0] * len(grams), pa.int64()),
+                pa.array(["word"] * (len(held) + len(words)) + ["letters"] * len(grams) + ["texts"] * 2, pa.string()),
+                pa.array(held + words + grams + ["clean", "toxic"], pa.string()),
+                pa.array(near + [None] * (len(words) + len(grams) + 2), pa.string()),
+                pa.array([0] * len(held) + [clean[w] for w in words] + [trigrams[g] for g in grams] + texts, pa.int64()),
             ],
-            names=["kind", "key", "toxic", "clean"],
+            names=["kind", "key", "place", "n"],
         )
 
 
@@ -114,7 +123,7 @@ def learn_toxicity(
     labels: DataFrame,
     usable: Column,
     most_documents: int = 30_000,
-    most_features: int = 20_000,
+    most_words: int = 20_000,
     most_trigrams: int = 50_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -123,10 +132,12 @@ def learn_toxicity(
     """Learn from the labelled rows for whose id ``usable`` (a condition on the id column) holds.
 
     About ``most_documents`` labelled ids are chosen by a hash of the id; that
-    bounds the side of the join that every task gets.  A feature is kept if texts
-    with it are toxic more often than not even at the low end of its confidence interval.
-    ``most_features`` and ``most_trigrams`` bound what the driver gets, the most frequent
-    first.
+    bounds the side of the join that every task gets.  A word is kept if texts
+    with it are toxic more often than not even at the low end of its confidence
+    interval.  Toxic texts count once for each pair of words around it, so that
+    copies of one toxic text do not make all its words look toxic.
+    ``most_words`` and ``most_trigrams`` bound what the driver gets, the most
+    frequent first.
     """
     known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("label"))
     known = known.where(F.col(id_column).isNotNull() & F.col("label").isin(0, 1) & usable)
@@ -138,65 +149,72 @@ def learn_toxicity(
         .join(F.broadcast(chosen), id_column)
         .select("body", "label")
     )
-    counts = rows.mapInArrow(_plain_counts, "kind string, key string, toxic long, clean long")
-    counts = counts.groupBy("kind", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = (F.col("kind") == "word") & (F.col("toxic") >= 5) & (F.col("toxic") > F.col("clean"))
-    common = (F.col("kind") == "letters") & (F.col("toxic") >= 3)
-    kept = counts.where(telling | common).orderBy(F.desc("toxic"), "kind", "key").limit(most_features + most_trigrams).collect()
+    counts = rows.mapInArrow(_plain_counts, "kind string, key string, place string, n long")
+    counts = counts.groupBy("kind", "key", "place").agg(F.sum("n").alias("n"))
+    counts = counts.groupBy("kind", "key").agg(F.count("place").alias("toxic"), F.sum("n").alias("n"))
+    telling = (F.col("kind") == "word") & (F.col("toxic") >= 5) & (F.col("toxic") > F.col("n"))
+    words = counts.where(telling).orderBy(F.desc("toxic"), "key").limit(most_words)
+    common = (F.col("kind") == "letters") & (F.col("n") >= 3)
+    grams = counts.where(common).orderBy(F.desc("n"), "key").limit(most_trigrams)
+    kept = words.unionByName(grams).unionByName(counts.where(F.col("kind") == "texts")).collect()
+    trigrams = {r["key"]: r["n"] for r in kept if r["kind"] == "letters"}
     pairs: Counter = Counter()
+    for gram, n in trigrams.items():
+        pairs[gram[:2]] += n
+    letters = {gram: math.log(n / (pairs[gram[:2]] + 1)) for gram, n in trigrams.items()}
+    texts = {"clean": 0, "toxic": 0} | {r["key"]: r["n"] for r in kept if r["kind"] == "texts"}
+    evidence, without = {}, math.log((texts["toxic"] + 0.5) / (texts["clean"] + 0.5))
     for row in kept:
-        if row["kind"] == "letters":
-            pairs[row["key"][:2]] += row["toxic"]
-    letters = {r["key"]: math.log(r["toxic"] / (pairs[r["key"][:2]] + 1)) for r in kept if r["kind"] == "letters"}
-    evidence = {r["key"]: _sure_share(r["toxic"], r["clean"]) for r in kept if r["kind"] == "word"}
-    return ToxicityModel(letters, -12.0, {k: p for k, p in evidence.items() if p >= 0.5})
+        if row["kind"] == "word" and _sure_share(row["toxic"], row["n"]) >= 0.5:
+            in_toxic, in_clean = (row["toxic"] + 0.5) / (texts["toxic"] + 1), (row["n"] + 0.5) / (texts["clean"] + 1)
+            evidence[row["key"]] = math.log(in_toxic / in_clean)
+            without -= in_toxic - in_clean
+    return ToxicityModel(letters, -12.0, evidence, without)
 
 
-class WordEvidence(dict):
-    """P(toxic) of every word seen, 0 for most."""
+class TellingWords(dict):
+    """The word of the model's evidence behind every written word, empty for most."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
 
-    def __missing__(self, written: str) -> float:
+    def __missing__(self, written: str) -> str:
         model = self.model
         word = written.strip(EDGES)
-        known = max((model.evidence.get(f, 0.0) for f in features(word)), default=0.0)
+        found = word if word in model.evidence else ""
         disguised = not word.isalpha() or any(a == b for a, b in zip(word, word[1:]))
-        if known == 0.0 and disguised and len(written) <= LONGEST_WORD and any(c.isalpha() for c in written):
-            for form in {word, written}:
-                restored = restore_word(form, model.letters, model.unseen)
-                known = max(known, *(model.evidence.get(f, 0.0) for f in features(restored)))
-        self[written] = known
-        return known
+        if not found and disguised and len(written) <= LONGEST_WORD and any(c.isalpha() for c in written):
+            restored = (restore_word(form, model.letters, model.unseen) for form in dict.fromkeys((word, written)))
+            found = next((form for form in restored if form in model.evidence), "")
+        self[written] = found
+        return found
 
 
-def text_score(text: str, evidence: WordEvidence) -> float:
-    """Probability that at least one distinct word makes the text toxic."""
+def text_score(text: str, telling: TellingWords) -> float:
+    """Probability that a text is toxic, from the distinct words of the evidence behind what is written."""
     lowered = text.lower()
     words = set(lowered.split())
     for spaced in SPACED.findall(lowered):
         words.add(SEPARATORS.sub("", spaced))
-    clean = 1.0
-    for p in set(map(evidence.__getitem__, words)):
-        clean *= 1.0 - p
-    return 1.0 - clean
+    found = set(map(telling.__getitem__, words))
+    odds = telling.model.without + sum(telling.model.evidence[word] for word in sorted(found) if word)
+    return 1.0 / (1.0 + math.exp(-max(-700.0, min(700.0, odds))))
 
 
 def score_batches(model, text_place: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:
     """Each batch with the scores of its texts."""
-    evidence = WordEvidence(model)
+    telling = TellingWords(model)
     for batch in batches:
-        if len(evidence) > CACHE_WORDS:
-            evidence = WordEvidence(model)
-        yield batch, [text_score(text or "", evidence) for text in batch.column(text_place).to_pylist()]
+        if len(telling) > CACHE_WORDS:
+            telling = TellingWords(model)
+        yield batch, [text_score(text or "", telling) for text in batch.column(text_place).to_pylist()]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id and ``score`` (0 to 1) of every row, from its whole text.
 
-    Null and empty texts score 0.  Repeated rows score alike; other columns are
+    Null and empty texts score like a text without any telling word.  Repeated rows score alike; other columns are
     ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
