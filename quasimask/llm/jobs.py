@@ -18,7 +18,7 @@ from quasimask.llm import language_id, token_store, toxicity
 from quasimask.llm.exact_dedup import exact_copies
 from quasimask.llm.nearest import nearest_neighbours
 from quasimask.llm.ngram_join import join_similar
-from quasimask.llm.pieces import encode_pieces
+from quasimask.llm.pieces import decode_pieces, encode_pieces
 from quasimask.llm.secret_scan import BASE_KINDS, scan_secrets
 from quasimask.llm.source_mix import mix_sources
 from quasimask.llm.token_counts import count_tokens
@@ -112,9 +112,12 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece ids of every document, and whether they decode to its text again."""
+    """SentencePiece ids of every document, with a digest of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return encode_pieces(table(spark, folder, "documents"), model)
+    decoded = decode_pieces(encode_pieces(table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("decoded_sha256")
+    )
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
