@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quasimask.llm.id_filter import drop_ids
 from quasimask.session import materialize
 
 RUNS_PER_TEXT = 256
@@ -49,6 +50,9 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
-    dropped = exact_copies(docs, id_column, text_column).where(~F.col("kept")).select(F.col(id_column).alias("dropped_id"))
-    return docs.join(dropped.distinct(), docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """The rows of ``docs`` whose id :func:`exact_copies` keeps, with all their columns.
+
+    Rows that repeat an id stay if one of them does.
+    """
+    copies = exact_copies(docs, id_column, text_column).groupBy(F.col(id_column).alias("id")).agg(F.max("kept").alias("kept"))
+    return drop_ids(docs, materialize(copies.where("not kept").select("id")), id_column)

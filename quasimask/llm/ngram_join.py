@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quasimask.llm.components import connected
+from quasimask.llm.id_filter import drop_ids, only_ids
 from quasimask.session import materialize
 
 BANDS, BAND_VALUES = 20, 4
@@ -254,8 +255,8 @@ def join_similar(
     candidates = placed.join(texts.select("digest", "values", "copies", "first_id"), "digest")
     candidates = candidates.select("cell", "band", "side", "digest", "values", "copies", "first_id")
     candidates = materialize(_in_cells(candidates).mapInArrow(partnered, candidates.schema))
-    chosen = candidates.select("first_id").distinct()
-    spelled = rows.join(chosen, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    chosen = candidates.select(F.col("first_id").alias("id")).distinct()
+    spelled = only_ids(rows, chosen, "id").select("text")
     spelled = spelled.mapInArrow(spell_out, "digest binary, runs binary").dropDuplicates(["digest"])
     cells = _in_cells(candidates.drop("first_id").join(spelled, "digest").select("cell", "band", "side", "digest", "values", "copies", "runs"))
     linked = materialize(cells.mapInArrow(link, "digest binary, root binary, links long"))
@@ -278,6 +279,7 @@ def keep_one_of_similar(docs: DataFrame, id_column: str = "doc_id", **options) -
 
     Takes the options of :func:`join_similar`.  Rows that repeat an id stay or go together.
     """
-    kept = join_similar(docs, id_column=id_column, **options)
-    kept = kept.where(F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias("kept_id")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["kept_id"]), "left_semi")
+    joined = materialize(join_similar(docs, id_column=id_column, **options).select(F.col(id_column).alias("id"), "class_id"))
+    stays = F.max(F.col("id").eqNullSafe(F.col("class_id")))
+    dropped = joined.groupBy("id").agg(stays.alias("stays")).where("not stays").select("id")
+    return drop_ids(docs, dropped, id_column)
