@@ -9,6 +9,8 @@ DataFrame.  Jobs that publish files write them under
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -419,8 +421,10 @@ def approx_class_size_quantiles(spark, folder):
 # ---------------------------------------------------------------------------
 
 
-def _stream_paths(spark, name):
-    root = _job_root(spark, name)
+def _stream_paths(spark, name, folder):
+    """Output and checkpoint of a stream over ``folder``; another folder is another stream."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{_job_root(spark, name)}/{source}"
     return root, f"{root}/checkpoint"
 
 
@@ -428,7 +432,7 @@ def stream_class_sizes(spark, folder):
     """Keep class sizes current while records stream in; returns the published table."""
     from quasimask.streaming import case_streams as S
 
-    root, ckpt = _stream_paths(spark, "stream_class_sizes")
+    root, ckpt = _stream_paths(spark, "stream_class_sizes", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
     S.keep_class_sizes(src, f"{root}/table", ckpt).awaitTermination()
     return spark.read.parquet(f"{root}/table").select("location", "birth_date", "class_size", "last_received_at")
@@ -438,7 +442,7 @@ def stream_k_risk(spark, folder):
     """Keep records-below-k counts current while records stream in."""
     from quasimask.streaming import case_streams as S
 
-    root, ckpt = _stream_paths(spark, "stream_k_risk")
+    root, ckpt = _stream_paths(spark, "stream_k_risk", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
     S.keep_k_risk(src, f"{root}/table", ckpt).awaitTermination()
     return spark.read.parquet(f"{root}/table").select("k", "classes_below", "rows_below", "rows_total", "share_below")
@@ -448,7 +452,7 @@ def stream_latest_versions(spark, folder):
     """Upsert case versions as they stream in; returns the table keyed by case."""
     from quasimask.streaming import case_streams as S
 
-    root, ckpt = _stream_paths(spark, "stream_latest_versions")
+    root, ckpt = _stream_paths(spark, "stream_latest_versions", folder)
     schema = records(spark, folder).schema
     src = S.file_stream(spark, folder, "case_records", schema)
     S.keep_latest_versions(src, f"{root}/table", ckpt).awaitTermination()
@@ -459,21 +463,20 @@ def stream_read_records(spark, folder):
     """Parse export lines as they arrive; returns the current parsed records."""
     from quasimask.streaming import case_streams as S
 
-    root, ckpt = _stream_paths(spark, "stream_read_records")
+    root, ckpt = _stream_paths(spark, "stream_read_records", folder)
     src = S.file_stream(spark, folder, "case_files", _lines(spark, folder).schema)
     S.keep_parsed_records(src, f"{root}/landing", f"{root}/parsed", f"{root}/quarantine", ckpt).awaitTermination()
     return spark.read.parquet(f"{root}/parsed").select("file_name", "line_no", *CF.RECORD_COLUMNS)
 
 
 def stream_release_refresh(spark, folder):
-    """Re-issue the k=4, l=3 local release as notifications arrive; returns the latest release."""
+    """Re-issue the k=4, l=3 local release as notifications arrive; returns the published one."""
     from quasimask.streaming import case_streams as S
 
-    root, ckpt = _stream_paths(spark, "stream_release_refresh")
+    root, ckpt = _stream_paths(spark, "stream_release_refresh", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
-    S.keep_release(src, f"{root}/landing", f"{root}/release", ckpt, K, L3).awaitTermination()
-    landed = spark.read.parquet(f"{root}/landing").drop("batch_id")
-    return L.local_release(landed, K, L3).rows
+    S.keep_release(src, f"{root}/landing", f"{root}/release", f"{root}/table", ckpt, K, L3).awaitTermination()
+    return spark.read.parquet(f"{root}/table")
 
 
 # ---------------------------------------------------------------------------

@@ -51,6 +51,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,16 +99,20 @@ class LocalRecoding:
     ``class_size`` and, when a sensitive column was tracked,
     ``distinct_sensitive``.  ``mapping``: one row per original tuple
     (``o0, o1, ...``) with its final tuple (``q0, q1, ...``), ``_rows`` and the
-    class statistics.  ``phase_states`` holds the state after each phase.
+    class statistics, stored when it is first used.  ``phase_states`` holds the state after each phase.
     """
 
     qis: tuple[str, ...]
     sensitive: str | None
     state: DataFrame
     classes: DataFrame
-    mapping: DataFrame
+    mapping_plan: DataFrame
     phase_states: list[DataFrame] = field(default_factory=list)
 
+    @cached_property
+    def mapping(self) -> DataFrame:
+        return materialize(self.mapping_plan)
+
     @property
     def work_columns(self) -> list[str]:
         return [f"q{i}" for i in range(len(self.qis))]
@@ -264,26 +269,8 @@ def finish_recoding(st: RecodingState) -> LocalRecoding:
     if st.track:
         cols.append(F.size("_set").cast("bigint").alias("distinct_sensitive"))
     classes = merged.select(*cols)
-    final_mapping = materialize(st.mapping.join(classes, on=work, how="inner").drop("_lvl"))
-    return LocalRecoding(st.qis, st.sensitive, st.state, classes, final_mapping, list(st.phase_states))
-
-
-def recode_locally(
-    rows: DataFrame,
-    phases: Sequence[Phase],
-    qis: Sequence[str] = ("location", "birth_date"),
-    hierarchies: Sequence[Hierarchy] = (PATH, DATE),
-    sensitive: str | None = None,
-    mode: str = CURRENT,
-) -> LocalRecoding:
-    """Run the phases over ``rows`` and return the class state and the mapping.
-
-    Rows themselves are not touched; use :func:`apply_mapping` to release them.
-    """
-    st = begin_recoding(rows, qis, hierarchies, sensitive, mode)
-    for phase in phases:
-        st = run_phase(st, phase)
-    return finish_recoding(st)
+    mapping_plan = st.mapping.join(classes, on=work, how="inner").drop("_lvl")
+    return LocalRecoding(st.qis, st.sensitive, st.state, classes, mapping_plan, list(st.phase_states))
 
 
 def released_classes(result: LocalRecoding) -> DataFrame:
@@ -310,12 +297,3 @@ def apply_mapping(rows: DataFrame, result: LocalRecoding, extra: Sequence[str] =
     joined = rows.join(m, on=list(qis), how="inner")
     out = [F.col(f"_new_{c}").alias(c) if c in qis else F.col(c) for c in rows.columns]
     return joined.select(*out, *extra)
-
-
-def class_state_levels(state: DataFrame, n_qis: int = 2) -> DataFrame:
-    """Total shape-inferred level per state row, weighted later by ``_n``."""
-    total = None
-    for w in _work(n_qis):
-        lvl = H.shape_level(F.col(w))
-        total = lvl if total is None else total + lvl
-    return state.withColumn("_levels", total)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quasimask.functions import hierarchies as H
 
-DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-NATIONAL_ID_PATTERN = r"^[0-9]{11}$"
+DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+NATIONAL_ID_PATTERN = r"^[0-9]{11}\z"
 
 
 def location_ok(c: Column) -> Column:
@@ -75,7 +75,7 @@ def quasi_identifier_quality(records: DataFrame) -> DataFrame:
     """Per checked column: rows, nulls, empties, malformed and exact distinct non-null values.
 
     The columns are unpivoted into (column, value, ok) so one aggregate with
-    a single distinct count covers all three.
+    a single distinct count covers all three.  A table without rows gives zeros.
     """
     cells = F.explode(
         F.array(
@@ -86,7 +86,7 @@ def quasi_identifier_quality(records: DataFrame) -> DataFrame:
         )
     )
     long = records.select(cells.alias("_c")).select("_c.*")
-    return long.groupBy("column_name").agg(
+    counted = long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("nulls"),
         F.sum(F.when(F.col("value") == "", 1).otherwise(0)).cast("bigint").alias("empties"),
@@ -95,6 +95,8 @@ def quasi_identifier_quality(records: DataFrame) -> DataFrame:
         .alias("malformed"),
         F.count_distinct("value").cast("bigint").alias("distinct_values"),
     )
+    names = records.sparkSession.createDataFrame([(name,) for name in CHECKS], "column_name string")
+    return names.join(counted, "column_name", "left").fillna(0)
 
 
 def sensitive_value_counts(records: DataFrame, sensitive: str = "race_color") -> DataFrame:

@@ -5,7 +5,7 @@ Each keeps every row and column order; only the named columns change.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,3 @@ def generalize_table(
     if category is not None:
         changes[category] = H.recode_category(F.col(category))
     return df.withColumns(changes)
-
-
-def with_levels(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add a shape-inferred level column for each ``{column: output}`` pair."""
-    return df.withColumns({out: H.shape_level(F.coalesce(F.col(c), F.lit(""))) for c, out in columns.items()})

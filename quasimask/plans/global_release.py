@@ -27,6 +27,7 @@ from quasimask.operators.transforms import (
     generalize_table,
     mask_identifiers,
 )
+from quasimask.session import materialize
 from quasimask.sources.release_writer import write_releases
 
 # The (k, l) pairs of the standard full-domain sweep; l is only a label here.
@@ -91,7 +92,8 @@ def global_release(
     """Mask, generalise every row to fixed levels and recode the category."""
     a, b = levels if levels is not None else level_policy(k)
     generalized = generalize_table(mask_identifiers(records, identifiers), a, b)
-    return GlobalRelease(k, a, b, generalized, generalized_classes(generalized))
+    # Stored, so that its real size decides how the records are joined with it.
+    return GlobalRelease(k, a, b, generalized, materialize(generalized_classes(generalized)))
 
 
 def summarize_classes(kept: DataFrame) -> DataFrame:
@@ -191,7 +193,7 @@ def released_together(
             F.array(*[F.struct(F.lit(k).cast("int").alias("k"), F.lit(l).cast("int").alias("l")) for k, l in group]),
             lambda t: size >= t["k"],
         )
-        classes = cell_classes(cells, a, b).select(*QIS3, tags.alias("_tags")).where(F.size("_tags") > 0)
+        classes = materialize(cell_classes(cells, a, b).select(*QIS3, tags.alias("_tags")).where(F.size("_tags") > 0))
         generalized = generalize_table(masked, a, b)
         part = (
             generalized.join(classes, on=list(QIS3), how="inner")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,15 @@ class LocalRelease:
 
     k: int
     l: int
-    rows: DataFrame
+    prepared: DataFrame
     recoding: LocalRecoding
     k_stage: DataFrame
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every record with its released values and the size and diversity of its class."""
+        return apply_mapping(self.prepared, self.recoding, extra=RELEASE_STATS)
+
     @property
     def classes(self) -> DataFrame:
         """One row per final class: quasi-identifiers, ``class_size``, ``distinct_sensitive``."""
@@ -86,9 +92,12 @@ class LocalRelease:
         """Write the release and its class report when the audit passes.
 
         Returns the release folder, or ``None`` when the audit failed and
-        ``allow_unsatisfied`` is false.
+        ``allow_unsatisfied`` is false.  Then an earlier release in the same
+        place is replaced by one without rows, so that it does not look current.
         """
         if not allow_unsatisfied and not self.passes():
+            write_release(self.rows.limit(0), f"{root}/release", self.k, self.l)
+            write_release(self.class_report().limit(0), f"{root}/class_report", self.k, self.l)
             return None
         path = write_release(self.rows, f"{root}/release", self.k, self.l)
         write_release(self.class_report(), f"{root}/class_report", self.k, self.l)
@@ -130,8 +139,7 @@ def local_releases(
             k_states[k] = run_phase(start, Phase(k, None, max_level))
         st = run_phase(k_states[k], Phase(k, l, max_level))
         result = finish_recoding(st)
-        rows = apply_mapping(prepared, result, extra=RELEASE_STATS)
-        out.append(LocalRelease(k, l, rows, result, k_states[k].state))
+        out.append(LocalRelease(k, l, prepared, result, k_states[k].state))
     return out
 
 

@@ -43,30 +43,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return found or spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later plans and retries start there.
-
-    Without a configured checkpoint folder the DataFrame is returned as is:
-    results stay correct and lost work is recomputed from the sources.
-    """
-    spark = df.sparkSession
+def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; a local master without one gets a private folder, a cluster must name one."""
     if checkpoint_dir(spark) is None:
-        return df
-    return df.checkpoint(eager=True)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quasimask-checkpoint-"))
+    return checkpoint_dir(spark).rstrip("/")
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the checkpoint folder and read it back.
 
     One job computes the plan a single time; later plans start from the
-    files, and a lost executor costs only a re-read.  Without a configured
-    checkpoint folder ``df`` is returned unchanged.
+    files, and a lost executor costs only a re-read.
     """
     spark = df.sparkSession
-    ckpt = checkpoint_dir(spark)
-    if ckpt is None:
-        return df
-    path = f"{ckpt.rstrip('/')}/quasimask-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/quasimask-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -92,8 +85,3 @@ def output_root(spark: SparkSession) -> str:
     if master.startswith("local"):
         return tempfile.mkdtemp(prefix="quasimask-output-")
     raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a shared folder before writing releases")
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the output root for one job run."""
-    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

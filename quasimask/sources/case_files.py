@@ -8,7 +8,7 @@ extra column read correctly.
 
 Everything runs as DataFrame expressions: a ``groupBy`` finds each file's
 latest delivery, the headers are joined to their data lines, and fields are
-split with a regular expression that ignores ``;`` inside double quotes.
+split at every ``;`` outside double quotes.
 A data line with another field count than its header is *malformed*: it is
 not returned, and :func:`quarantine_lines` lists it with both counts.
 """
@@ -39,8 +39,7 @@ MISSING_TOKENS = (
 )
 
 BOM = "\ufeff"  # byte-order mark that may start a header line
-# A ';' followed by an even number of '"' up to the end of the line lies outside quotes.
-FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+LINE_BREAK = "\n"  # never part of a physical line
 
 
 def _unquote(x: Column) -> Column:
@@ -50,8 +49,15 @@ def _unquote(x: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Array of the unquoted fields of one line."""
-    return F.transform(F.split(text, FIELD_SPLIT, -1), _unquote)
+    """Array of the unquoted fields of one line.
+
+    Every second stretch between quotes lies outside them; only there a ``;``
+    separates fields.  The time is linear in the length of the line.
+    """
+    stretches = F.transform(
+        F.split(text, '"', -1), lambda x, i: F.when(i % 2 == 0, F.translate(x, ";", LINE_BREAK)).otherwise(x)
+    )
+    return F.transform(F.split(F.array_join(stretches, '"'), LINE_BREAK, -1), _unquote)
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:

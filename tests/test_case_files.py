@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quasimask.sources import case_files as CF
 
 T1 = dt.datetime(2022, 1, 1, 10, 0, 0)
@@ -47,3 +49,9 @@ def test_quarantine_and_summary(spark):
     assert (a.deliveries, a.data_lines, a.malformed_lines, a.skipped_lines) == (1, 2, 1, 2)
     assert (b.deliveries, b.data_lines, b.malformed_lines, b.skipped_lines) == (2, 1, 0, 0)
     assert b.latest_received_at == T2
+
+
+def test_quotes_that_do_not_pair_up_and_very_many_quotes(spark):
+    texts = ['a;b;c"d', '"' + '""' * 100_000 + '";x', 'a;"b;c', "", ";"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(CF.split_fields(F.col("t")).alias("f")).collect()
+    assert [r.f for r in rows] == [["a", "b", 'c"d'], ['"' * 100_000, "x"], ["a", '"b;c'], [""], ["", ""]]

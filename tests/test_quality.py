@@ -1,5 +1,7 @@
 """Shape checks, the quarantine list and per-column quality on rows with every kind of flaw."""
 
+from pyspark.sql import functions as F
+
 from quasimask.operators import quality as Q
 
 SCHEMA = "case_id long, received_at timestamp, national_id string, location string, birth_date string, race_color string"
@@ -46,3 +48,11 @@ def test_quasi_identifier_quality(spark):
     assert got["location"] == (8, 1, 1, 3, 5)
     assert got["birth_date"] == (8, 1, 1, 4, 6)
     assert got["race_color"] == (8, 1, 0, 2, 5)
+
+
+def test_line_break_after_a_national_id_and_empty_table(spark):
+    rows = spark.createDataFrame([("12345678901",), ("12345678901\n",)], "national_id string")
+    assert [r.ok for r in rows.select(Q.national_id_ok(F.col("national_id")).alias("ok")).collect()] == [True, False]
+    empty = spark.createDataFrame([], "location string, birth_date string, race_color string")
+    got = {r.column_name: r.rows for r in Q.quasi_identifier_quality(empty).collect()}
+    assert got == {"location": 0, "birth_date": 0, "race_color": 0}

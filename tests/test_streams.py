@@ -1,6 +1,8 @@
 """Streaming jobs end in the same state as the batch jobs over all the rows they received."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quasimask import jobs
 from quasimask.operators import risk as R
 from quasimask.operators import versions as V
 from quasimask.plans import local as L
@@ -50,7 +53,7 @@ def _all(spark, folder, table):
 
 
 def _stream(spark, folder, table):
-    return S.file_stream(spark, folder, table, _all(spark, folder, table).schema)
+    return S.file_stream(spark, folder, table, _all(spark, folder, table).schema, files_per_batch=1)
 
 
 def test_class_sizes(spark, landing):
@@ -77,9 +80,8 @@ def test_k_risk(spark, landing):
 def test_latest_versions(spark, landing):
     root, ckpt = _out()
     S.keep_latest_versions(_stream(spark, landing, "case_records"), f"{root}/t", ckpt).awaitTermination()
-    keys = [V.CASE_KEY, V.ARRIVAL]
-    got = spark.read.parquet(f"{root}/t").select(*keys)
-    want = V.latest_versions(_all(spark, landing, "case_records")).select(*keys)
+    got = spark.read.parquet(f"{root}/t")
+    want = V.latest_versions(_all(spark, landing, "case_records")).select(*got.columns)
     assert Counter(rows_of(got)) == Counter(rows_of(want))
 
 
@@ -98,10 +100,44 @@ def test_parsed_records(spark, landing):
 def test_release_refresh_lands_every_row(spark, landing):
     root, ckpt = _out()
     src = _stream(spark, landing, "case_records")
-    S.keep_release(src, f"{root}/landing", f"{root}/release", ckpt, 4, 3).awaitTermination()
+    S.keep_release(src, f"{root}/landing", f"{root}/release", f"{root}/table", ckpt, 4, 3).awaitTermination()
     everything = _all(spark, landing, "case_records")
     landed = spark.read.parquet(f"{root}/landing").drop("batch_id").select(*everything.columns)
     assert Counter(rows_of(landed)) == Counter(rows_of(everything))
     rel = L.local_release(everything, 4, 3)
-    if rel.passes():
-        assert os.path.isdir(f"{root}/release")
+    want = rel.rows if rel.passes() else rel.rows.limit(0)
+    published = spark.read.parquet(f"{root}/table").select(*want.columns)
+    assert Counter(rows_of(published)) == Counter(rows_of(want))
+
+
+def test_folder_tables_restart_and_second_source(spark, landing):
+    """Part files in a table folder are read, a stopped stream goes on with new files, and sources keep apart."""
+    spark.conf.set("quasimask.output.dir", tempfile.mkdtemp(prefix="quasimask-stream-jobs-"))
+    folders = [tempfile.mkdtemp(prefix="quasimask-stream-table-") for _ in range(2)]
+    pieces = sorted(f for f in os.listdir(landing) if f.startswith("case_records"))
+    for folder, held in zip(folders, (pieces[:1], pieces)):
+        os.mkdir(f"{folder}/case_records.parquet")
+        for piece in held:
+            shutil.copy(f"{landing}/{piece}", f"{folder}/case_records.parquet/{piece}")
+    for added in ([], pieces[1:]):
+        for piece in added:
+            shutil.copy(f"{landing}/{piece}", f"{folders[0]}/case_records.parquet/{piece}")
+        for folder in folders:
+            got, want = jobs.stream_k_risk(spark, folder), jobs.reidentification_risk(spark, folder)
+            assert Counter(rows_of(got)) == Counter(rows_of(want))
+
+
+def test_corrected_delivery_replaces_records_and_malformed_lines(spark):
+    # Export lines made up for the test: the first delivery has a malformed line, the second no valid one, the third both.
+    folder, (root, ckpt) = tempfile.mkdtemp(prefix="quasimask-stream-lines-"), _out()
+    deliveries = [["nome;cpf", "A;1", "bad"], ["nome;cpf", "worse"], ["nome;cpf", "B;2"]]
+    schema = "file_name string, received_at timestamp, line_no long, line string"
+    for day, lines in enumerate(deliveries, 1):
+        rows = [("a.csv", dt.datetime(2022, 1, day), n, line) for n, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/case_files-{day}.parquet")
+        stream = S.file_stream(spark, folder, "case_files", spark.createDataFrame([], schema).schema)
+        S.keep_parsed_records(stream, f"{root}/landing", f"{root}/parsed", f"{root}/bad", ckpt).awaitTermination()
+        everything = spark.read.parquet(f"{folder}/case_files-*.parquet")
+        for path, want in (("parsed", CF.read_records(everything)), ("bad", CF.quarantine_lines(everything))):
+            got = spark.read.schema(want.schema).parquet(f"{root}/{path}").select(*want.columns)
+            assert Counter(rows_of(got)) == Counter(rows_of(want)), (day, path)
