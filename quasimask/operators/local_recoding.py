@@ -28,9 +28,11 @@ the number of records.  A round is one projection (flag and recode) and
 one such aggregate, i.e. one shuffle.
 
 Rows of one class that share a level always move together, so a record's
-outcome depends only on its original quasi-identifier tuple.  A **mapping**
-table with one row per original tuple follows the rounds by a left join
-with each round's set of violating classes.  Each phase is written once to
+outcome depends only on its original quasi-identifier tuple.  Each phase has
+a **step** table with one row per class it starts from, which follows the
+rounds by a left join with each round's set of violating classes.  A
+**mapping** from original tuples joins the steps of all phases; those that
+share a phase share its mapping.  Each phase is written once to
 the checkpoint folder (state and violator sets in one job), so later work
 starts from files.  Adaptive execution broadcasts a violator set when its
 measured size is small and otherwise shuffles and splits skewed
@@ -106,12 +108,13 @@ class LocalRecoding:
     sensitive: str | None
     state: DataFrame
     classes: DataFrame
-    mapping_plan: DataFrame
+    last_phase: RecodingState
     phase_states: list[DataFrame] = field(default_factory=list)
 
     @cached_property
     def mapping(self) -> DataFrame:
-        return materialize(self.mapping_plan)
+        plan = self.last_phase.mapping_plan()
+        return materialize(plan.join(self.classes, on=self.work_columns, how="inner").drop("_lvl"))
 
     @property
     def work_columns(self) -> list[str]:
@@ -167,16 +170,37 @@ def _recoded(work, hierarchies, level: int, mode: str, hit: Column) -> dict[str,
 
 @dataclass
 class RecodingState:
-    """Class-state and mapping tables between phases of local recoding."""
+    """Class-state table between phases of local recoding, and how the last phase got there.
+
+    ``step`` has one row per class of the phase ``before``: its keys there
+    (``from_...``), its row count ``_rows`` and its keys now.
+    """
 
     qis: tuple[str, ...]
     hierarchies: tuple[Hierarchy, ...]
     sensitive: str | None
     mode: str
     state: DataFrame
-    mapping: DataFrame
+    before: RecodingState | None = None
+    step: DataFrame | None = None
     phase_states: list[DataFrame] = field(default_factory=list)
 
+    @cached_property
+    def mapping(self) -> DataFrame:
+        """One row per original tuple with its keys after this phase, stored when first used."""
+        return materialize(self.mapping_plan())
+
+    def mapping_plan(self) -> DataFrame:
+        work = _work(len(self.qis))
+        orig = _orig(len(self.qis))
+        if self.before is None:
+            return self.state.select(*self.keys, F.col("_n").alias("_rows"), *[F.col(w).alias(o) for w, o in zip(work, orig)])
+        if self.before.before is None:
+            return self.step.select(*self.keys, "_rows", *[F.col(f"from_{w}").alias(o) for w, o in zip(work, orig)])
+        earlier = self.before.mapping.withColumnsRenamed({key: f"from_{key}" for key in self.keys})
+        joined = earlier.join(self.step.drop("_rows"), on=[f"from_{key}" for key in self.keys], how="inner")
+        return joined.select(*self.keys, "_rows", *orig)
+
     @property
     def keys(self) -> list[str]:
         return _work(len(self.qis)) + (["_lvl"] if self.mode == ORIGINAL else [])
@@ -193,7 +217,7 @@ def begin_recoding(
     sensitive: str | None = None,
     mode: str = CURRENT,
 ) -> RecodingState:
-    """Reduce ``rows`` to the class-state table and the identity mapping.
+    """Reduce ``rows`` to the class-state table of original tuples.
 
     ``rows`` must already have non-null quasi-identifiers (see
     :func:`quasimask.operators.transforms.fill_missing`), and a non-null
@@ -204,7 +228,7 @@ def begin_recoding(
     if len(qis) != len(hierarchies):
         raise ValueError("one hierarchy per quasi-identifier is needed")
     n = len(qis)
-    work, orig = _work(n), _orig(n)
+    work = _work(n)
     track = sensitive is not None
     aggs = [F.count(F.lit(1)).alias("_n")]
     if track:
@@ -212,11 +236,7 @@ def begin_recoding(
     state = rows.groupBy(*[F.col(q).cast("string").alias(w) for q, w in zip(qis, work)]).agg(*aggs)
     if mode == ORIGINAL:
         state = state.withColumn("_lvl", F.lit(RAW_LEVEL))
-    state = materialize(state)
-    mapping = state.select(*work, F.col("_n").alias("_rows"), *[F.col(w).alias(o) for w, o in zip(work, orig)])
-    if mode == ORIGINAL:
-        mapping = mapping.withColumn("_lvl", F.lit(RAW_LEVEL))
-    return RecodingState(tuple(qis), tuple(hierarchies), sensitive, mode, state, mapping)
+    return RecodingState(tuple(qis), tuple(hierarchies), sensitive, mode, materialize(state))
 
 
 def run_phase(st: RecodingState, phase: Phase) -> RecodingState:
@@ -244,17 +264,17 @@ def run_phase(st: RecodingState, phase: Phase) -> RecodingState:
     stored = materialize(tagged, partition_by="_tag")
     state = stored.where(F.col("_tag") == "state").select(*state.columns)
 
-    mapping = st.mapping
+    step = st.state.select(*keys, F.col("_n").alias("_rows"), *[F.col(key).alias(f"from_{key}") for key in keys])
     for i, level in enumerate(levels):
         hits = stored.where(F.col("_tag") == f"round{i}").select(*keys, F.lit(True).alias("_hit"))
         hit = F.coalesce(F.col("_hit"), F.lit(False))
-        mapping = (
-            mapping.join(hits, on=keys, how="left")
+        step = (
+            step.join(hits, on=keys, how="left")
             .withColumns(_recoded(work, st.hierarchies, level, st.mode, hit))
             .drop("_hit")
         )
     return RecodingState(
-        st.qis, st.hierarchies, st.sensitive, st.mode, state, mapping, [*st.phase_states, state]
+        st.qis, st.hierarchies, st.sensitive, st.mode, state, st, step, [*st.phase_states, state]
     )
 
 
@@ -269,8 +289,7 @@ def finish_recoding(st: RecodingState) -> LocalRecoding:
     if st.track:
         cols.append(F.size("_set").cast("bigint").alias("distinct_sensitive"))
     classes = merged.select(*cols)
-    mapping_plan = st.mapping.join(classes, on=work, how="inner").drop("_lvl")
-    return LocalRecoding(st.qis, st.sensitive, st.state, classes, mapping_plan, list(st.phase_states))
+    return LocalRecoding(st.qis, st.sensitive, st.state, classes, st, list(st.phase_states))
 
 
 def released_classes(result: LocalRecoding) -> DataFrame:
