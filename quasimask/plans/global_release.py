@@ -28,7 +28,7 @@ from quasimask.operators.transforms import (
     mask_identifiers,
 )
 from quasimask.session import materialize
-from quasimask.sources.release_writer import write_releases
+from quasimask.sources.release_writer import withdraw_release, write_releases
 
 # The (k, l) pairs of the standard full-domain sweep; l is only a label here.
 GLOBAL_PAIRS = ((2, 2), (4, 2), (4, 3), (4, 4), (8, 2), (8, 3), (8, 4))
@@ -207,7 +207,8 @@ def released_together(
 def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS) -> DataFrame:
     """The sweep job: summaries, and with ``root`` every non-empty release written.
 
-    All non-empty releases are written by one job into ``root/release/k=K/l=L``.
+    All non-empty releases are written by one job into ``root/release/k=K/l=L``;
+    earlier releases of pairs that keep no row now are emptied.
     """
     summary = global_sweep(records, pairs)
     if root is None:
@@ -217,4 +218,7 @@ def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple
     chosen = [(k, l) for k, l in pairs if (k, l) in kept]
     if chosen:
         write_releases(released_together(records, chosen), f"{root}/release")
+    for k, l in pairs:
+        if (k, l) not in kept:
+            withdraw_release(records, f"{root}/release", k, l)
     return summary

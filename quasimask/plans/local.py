@@ -30,7 +30,7 @@ from quasimask.operators.local_recoding import (
     run_phase,
 )
 from quasimask.operators.transforms import IDENTIFIERS, QUASI_IDENTIFIERS, SENSITIVE, fill_missing, mask_identifiers
-from quasimask.sources.release_writer import write_release, write_releases
+from quasimask.sources.release_writer import withdraw_release, write_release, write_releases
 
 # The (k, l) pairs of the standard local sweep.
 LOCAL_PAIRS = ((2, 2), (4, 2), (4, 3), (8, 2), (8, 3), (8, 4))
@@ -96,13 +96,18 @@ class LocalRelease:
         place is replaced by one without rows, so that it does not look current.
         """
         if not allow_unsatisfied and not self.passes():
-            write_release(self.rows.limit(0), f"{root}/release", self.k, self.l)
-            write_release(self.class_report().limit(0), f"{root}/class_report", self.k, self.l)
+            self.withdraw(root)
             return None
         path = write_release(self.rows, f"{root}/release", self.k, self.l)
         write_release(self.class_report(), f"{root}/class_report", self.k, self.l)
         return path
 
+    def withdraw(self, root: str) -> None:
+        """Empty what an earlier run wrote for this pair under ``root``."""
+        columns = self.prepared.withColumns({name: F.lit(0) for name in RELEASE_STATS})
+        withdraw_release(columns, f"{root}/release", self.k, self.l)
+        withdraw_release(self.class_report(), f"{root}/class_report", self.k, self.l)
+
 
 def released_state(result: LocalRecoding) -> DataFrame:
     """Class-state table under the quasi-identifier names, with row counts ``_n``."""
@@ -295,7 +300,8 @@ def run_local_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[
 
     Under ``root`` each passing pair's release and class report, and every
     pair's largest classes and diversity histogram, go to their own
-    ``k=K/l=L`` folders.  Each kind of output is written by one job for
+    ``k=K/l=L`` folders, and earlier releases of pairs that fail now are
+    emptied.  Each kind of output is written by one job for
     all pairs, and the audits of all pairs come from one summary job.
     """
     releases = local_releases(records, pairs)
@@ -308,6 +314,9 @@ def run_local_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[
     if ok:
         write_releases(released_together(records, ok), f"{root}/release")
         write_releases(_tagged_union([(rel, rel.class_report()) for rel in ok]), f"{root}/class_report")
+    for rel in releases:
+        if (rel.k, rel.l) not in passing:
+            rel.withdraw(root)
     top = _tagged_union([(rel, C.largest_classes(rel.classes, rel.recoding.qis)) for rel in releases])
     write_releases(top, f"{root}/largest_classes")
     hist = _tagged_union([(rel, M.diversity_histogram(rel.classes, rel.l).drop("l")) for rel in releases])

@@ -9,6 +9,7 @@ quoted, with ``""`` for a quote; null and empty text are empty fields.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,20 @@ def write_release(df: DataFrame, root: str, k: int, l: int) -> str:
     return path
 
 
+def withdraw_release(empty: DataFrame, root: str, k: int, l: int) -> None:
+    """Replace an earlier release under ``root/k=K/l=L`` by one without rows, so that it does not look current.
+
+    ``empty`` gives the columns.  Where there is no earlier release, nothing is written.
+    """
+    try:
+        empty.sparkSession.read.text(release_path(root, k, l))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    write_release(empty.limit(0), root, k, l)
+
+
 def write_releases(df: DataFrame, root: str) -> None:
     """Write several releases at once: ``df`` carries ``k`` and ``l`` columns.
 

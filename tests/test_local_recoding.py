@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quasimask.operators import classes as C
 from quasimask.operators import metrics as M
 from quasimask.plans.local import k_anonymize, local_release
+from quasimask.sources.release_writer import read_release
 
 SCHEMA = "case_id long, name string, national_id string, location string, birth_date string, race_color string"
 
@@ -82,6 +83,14 @@ def test_failing_release_is_reported_and_not_written(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_failing_release_empties_an_earlier_one(spark, tmp_path):
+    path = local_release(records(spark), 2, 2).write(str(tmp_path))
+    columns = local_release(records(spark), 2, 2).rows.columns
+    assert read_release(spark, path, columns).count() == 12
+    assert local_release(records(spark, [TWELVE[0], TWELVE[1], TWELVE[8]]), 2, 2).write(str(tmp_path)) is None
+    assert read_release(spark, path, columns).count() == 0
+
+
 def test_empty_input(spark):
     rel = local_release(spark.createDataFrame([], SCHEMA), 4, 3)
     assert rel.rows.count() == 0
