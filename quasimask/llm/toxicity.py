@@ -183,7 +183,7 @@ class TellingWords(dict):
         model = self.model
         word = written.strip(EDGES)
         found = word if word in model.evidence else ""
-        disguised = not word.isalpha() or any(a == b for a, b in zip(word, word[1:]))
+        disguised = not word.isalpha() or any(a == b for a, b in zip(word, word[1:])) or any(c in LOOK_ALIKES for c in written)
         if not found and disguised and len(written) <= LONGEST_WORD and any(c.isalpha() for c in written):
             restored = (restore_word(form, model.letters, model.unseen) for form in dict.fromkeys((word, written)))
             found = next((form for form in restored if form in model.evidence), "")

@@ -29,6 +29,21 @@ def test_disguised_words_are_scored_like_plain_ones(spark, corpus):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2, 8}
 
 
+def found_disguised(spark, corpus, tried):
+    """Which texts count as toxic after learning from texts that "strogat", an insult made up for the tests, marks as toxic."""
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choices(PLAIN, k=15) + ["strogat"] * (i % 4 == 0)), "en", "s") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = learn_toxicity(corpus(rows), labels, F.lit(True))
+    scores = score_toxicity(corpus([(i, text, "en", "s") for i, text in enumerate(tried)]), model)
+    return {tried[r.doc_id] for r in scores.collect() if r.score >= 0.5}
+
+
+def test_look_alikes_at_the_ends_of_words(spark, corpus):
+    toxic = ["you $trogat", "you stroga+", "you $troga+", "($trogat)"]
+    assert found_disguised(spark, corpus, [*toxic, "$ome people+", "(water)"]) == set(toxic)
+
+
 def test_languages(corpus):
     words = {"en": "the house with this water and those trees", "de": "das haus mit diesem wasser und jenen bäumen"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=9)), lang, "s") for i in range(60) for lang in words]
