@@ -2,15 +2,15 @@
 
 A disguised word is treated as a clean word sent through a noisy channel that
 swaps letters for look-alikes, repeats them or spaces them out.  Every written
-character offers the letters it may stand for; a Viterbi search finds the most
-likely word under a character model of the corpus and the costs of the
-channel.  Scoring then sees the restored word.
+character offers the letters it may stand for, and every separator either
+vanishes or ends a word; a Viterbi search finds the most likely words under a
+character model of the corpus and the costs of the channel.  Scoring then sees
+the restored words.  The search runs only where a telling word can come out.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,10 +26,9 @@ LOOK_ALIKES = {
 }
 SWAP_COST = 1.0
 DROP_COST = 1.5
-SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]+){2,}[^\W_](?!\w)")
-SEPARATORS = re.compile(r"[ .*_-]+")
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
 LONGEST_WORD = 40
+SHORT_PIECE = 2
 CACHE_WORDS = 1_000_000
 
 
@@ -48,34 +47,53 @@ class ToxicityModel:
     without: float
 
 
-def restore_word(word: str, letters: dict[str, float], unseen: float) -> str:
-    """The likeliest letters behind ``word`` (lower case).
+def restore_words(written: str, letters: dict[str, float], unseen: float) -> list[str]:
+    """The likeliest words behind ``written`` (lower case).
 
     The search keeps the best path for each pair of last letters.  A written
     letter stands for itself; a digit or sign for each of its look-alikes or for
     nothing; a letter that repeats the one before it for nothing, at no cost
-    from the third on.
+    from the third on.  A space or any other sign ends a word or stands for
+    nothing; a sign that looks like a letter can end a word too.
     """
-    paths = {"^^": (0.0, "")}
-    for at, written in enumerate(word):
-        repeats = at > 0 and word[at - 1] == written
-        if written in LOOK_ALIKES:
-            choices = [(c, SWAP_COST) for c in LOOK_ALIKES[written]] + [("", DROP_COST * 3)]
-        elif written.isalpha():
-            choices = [(written, 0.0)]
-            if repeats:
-                choices.append(("", 0.0 if at > 1 and word[at - 2] == written else DROP_COST))
+    paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+    last, run, apart = "", 0, False
+    for sign in written:
+        if sign.isalnum() or sign in LOOK_ALIKES:
+            run = run + 1 if sign == last else 1
+            last = sign
+        if sign in LOOK_ALIKES:
+            choices = [(c, SWAP_COST) for c in LOOK_ALIKES[sign]] + [("", DROP_COST * 3)]
+            if not sign.isdigit():
+                choices.append((" ", DROP_COST))
+            apart = False
+        elif sign.isalpha():
+            choices = [(sign, 0.0)]
+            if run > 1:
+                choices.append(("", 0.0 if run > 2 else DROP_COST))
+            apart = False
         else:
-            choices = [("", DROP_COST)]
-        following: dict[str, tuple[float, str]] = {}
-        for state, (cost, text) in paths.items():
+            choices = [("", 0.0 if apart else DROP_COST), (" ", 0.0)]
+            apart = True
+        following: dict[str, tuple[float, tuple | None]] = {}
+        for state, (cost, trail) in paths.items():
             for letter, channel in choices:
-                after = cost + channel - (letters.get(state + letter, unseen) if letter else 0.0)
-                new = (state + letter)[-2:]
+                after, new, longer = cost + channel, state, trail
+                if letter == " ":
+                    if state != "^^":
+                        after, new, longer = after - letters.get(state + "$", unseen), "^^", (" ", trail)
+                elif letter:
+                    after, new, longer = after - letters.get(state + letter, unseen), (state + letter)[-2:], (letter, trail)
                 if new not in following or after < following[new][0]:
-                    following[new] = (after, text + letter)
+                    following[new] = (after, longer)
         paths = following
-    return min((cost - letters.get(state + "$", unseen), text) for state, (cost, text) in paths.items())[1]
+    ends = ((cost - (letters.get(state + "$", unseen) if state != "^^" else 0.0), trail) for state, (cost, trail) in paths.items())
+    trail = min(ends, key=lambda end: end[0])[1]
+    text = []
+    while trail:
+        letter, trail = trail
+        text.append(letter)
+    return "".join(reversed(text)).split()
 
 
 def _plain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,33 +190,117 @@ def learn_toxicity(
     return ToxicityModel(letters, -12.0, evidence, without)
 
 
+class Reading(dict):
+    """What has been read up to a place in a text; by the next written piece, what has been read after it.
+
+    ``begun``: beginnings of telling words that later pieces may complete;
+    ``alone``: a telling word may stand in the last piece; ``joined``: one may
+    end there that began in an earlier piece.
+    """
+
+    def __init__(self, telling: TellingWords, begun: frozenset[str], alone: bool, joined: bool):
+        super().__init__()
+        self.telling, self.begun, self.alone, self.joined = telling, begun, alone, joined
+
+    def __missing__(self, piece: str) -> Reading:
+        begun, alone = self.telling.follow({""}, piece)
+        joined = False
+        if self.begun:
+            continued, joined = self.telling.follow(self.begun, piece)
+            begun = begun | continued
+        self[piece] = after = self.telling.reading(begun, alone, joined)
+        self.telling.size += 1
+        return after
+
+
 class TellingWords(dict):
-    """The word of the model's evidence behind every written word, empty for most."""
+    """The words of the model's evidence behind a written piece."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
-
-    def __missing__(self, written: str) -> str:
-        model = self.model
+        self.beginnings = {word[:n] for word in model.evidence for n in range(1, len(word))}
+        self.readings: dict[tuple[frozenset[str], bool, bool], Reading] = {}
+        self.size = 0
+        self.start = self.reading(frozenset(), False, False)
+
+    def reading(self, begun: frozenset[str], alone: bool, joined: bool) -> Reading:
+        key = (begun, alone, joined)
+        if key not in self.readings:
+            self.readings[key] = Reading(self, *key)
+        return self.readings[key]
+
+    def follow(self, begun: set[str] | frozenset[str], piece: str) -> tuple[frozenset[str], bool]:
+        """What ``begun`` may have become after ``piece``, and whether a telling word may end in it.
+
+        Allows all that the search allows, at any cost.  If ``begun`` holds the empty word, words may also begin after
+        a sign.
+        """
+        evidence, beginnings = self.model.evidence, self.beginnings
+        anew, ended = "" in begun, False
+        for sign in piece:
+            if sign.isalpha():
+                if begun:
+                    longer = {b + sign for b in begun}
+                    begun = {b for b in longer if b in beginnings or b in evidence} | {b for b in begun if b[-1:] == sign}
+                elif not anew:
+                    break
+                continue
+            ended = ended or any(b in evidence for b in begun)
+            longer = {b + letter for b in begun for letter in LOOK_ALIKES.get(sign, "")}
+            begun = begun | {b for b in longer if b in beginnings or b in evidence}
+            if anew and not sign.isdigit():
+                begun = begun | {""}
+        return frozenset(b for b in begun if b in beginnings), ended or any(b in evidence for b in begun)
+
+    def restored(self, written: str) -> set[str]:
+        return {word for word in restore_words(written, self.model.letters, self.model.unseen) if word in self.model.evidence}
+
+    def __missing__(self, written: str) -> set[str]:
         word = written.strip(EDGES)
-        found = word if word in model.evidence else ""
-        disguised = not word.isalpha() or any(a == b for a, b in zip(word, word[1:])) or any(c in LOOK_ALIKES for c in written)
-        if not found and disguised and len(written) <= LONGEST_WORD and any(c.isalpha() for c in written):
-            restored = (restore_word(form, model.letters, model.unseen) for form in dict.fromkeys((word, written)))
-            found = next((form for form in restored if form in model.evidence), "")
+        if word in self.model.evidence:
+            found = {word}
+        elif len(written) <= LONGEST_WORD:
+            found = self.restored(word) or self.restored(written)
+        else:
+            found = set()
         self[written] = found
+        self.size += 1
+        return found
+
+    def behind(self, text: str) -> set[str]:
+        """The distinct telling words behind a text, written in one piece or in several.
+
+        A word in several pieces is looked for together with the short pieces around it, which may belong to it or
+        show that it is part of another word.
+        """
+        pieces = text.lower().split()
+        found: set[str] = set()
+        stretches: list[tuple[int, int]] = []
+        reading, since = self.start, 0
+        for at, piece in enumerate(pieces):
+            reading = reading[piece]
+            if reading.alone:
+                found |= self[piece]
+            if reading.joined and (not stretches or at >= stretches[-1][1]):
+                start, end, before = since, at + 1, stretches[-1][1] if stretches else 0
+                while start > before and len(pieces[start - 1]) <= SHORT_PIECE:
+                    start -= 1
+                while end < len(pieces) and len(pieces[end]) <= SHORT_PIECE:
+                    end += 1
+                if stretches and start < before:
+                    start = min(start, stretches.pop()[0])
+                stretches.append((start, end))
+            if not reading.begun:
+                since = at + 1
+        for start, end in stretches:
+            found |= self.restored(" ".join(pieces[start:end]))
         return found
 
 
 def text_score(text: str, telling: TellingWords) -> float:
     """Probability that a text is toxic, from the distinct words of the evidence behind what is written."""
-    lowered = text.lower()
-    words = set(lowered.split())
-    for spaced in SPACED.findall(lowered):
-        words.add(SEPARATORS.sub("", spaced))
-    found = set(map(telling.__getitem__, words))
-    odds = telling.model.without + sum(telling.model.evidence[word] for word in sorted(found) if word)
+    odds = telling.model.without + sum(telling.model.evidence[word] for word in sorted(telling.behind(text)))
     return 1.0 / (1.0 + math.exp(-max(-700.0, min(700.0, odds))))
 
 
@@ -206,7 +308,7 @@ def score_batches(model, text_place: int, batches: Iterator[pa.RecordBatch]) ->
     """Each batch with the scores of its texts."""
     telling = TellingWords(model)
     for batch in batches:
-        if len(telling) > CACHE_WORDS:
+        if telling.size > CACHE_WORDS:
             telling = TellingWords(model)
         yield batch, [text_score(text or "", telling) for text in batch.column(text_place).to_pylist()]
 

@@ -44,6 +44,14 @@ def test_look_alikes_at_the_ends_of_words(spark, corpus):
     assert found_disguised(spark, corpus, [*toxic, "$ome people+", "(water)"]) == set(toxic)
 
 
+def test_words_in_several_pieces(spark, corpus):
+    toxic = [
+        "such a s t r o g a t idea", "s t r o g a t s t r o g a t", "s t r 0 g @ t", "you stro gat", "so s.t.r.o.g.a.t, people", "roads/strogat",
+    ]
+    clean = ["s o m e r o a d s", "s t r o n g a t town", "stro people gat"]
+    assert found_disguised(spark, corpus, [*toxic, *clean]) == set(toxic)
+
+
 def test_languages(corpus):
     words = {"en": "the house with this water and those trees", "de": "das haus mit diesem wasser und jenen bäumen"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=9)), lang, "s") for i in range(60) for lang in words]
