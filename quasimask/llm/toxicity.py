@@ -27,7 +27,6 @@ LOOK_ALIKES = {
 SWAP_COST = 1.0
 DROP_COST = 1.5
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
-LONGEST_WORD = 40
 SHORT_PIECE = 2
 CACHE_WORDS = 1_000_000
 
@@ -258,12 +257,7 @@ class TellingWords(dict):
 
     def __missing__(self, written: str) -> set[str]:
         word = written.strip(EDGES)
-        if word in self.model.evidence:
-            found = {word}
-        elif len(written) <= LONGEST_WORD:
-            found = self.restored(word) or self.restored(written)
-        else:
-            found = set()
+        found = {word} if word in self.model.evidence else self.restored(word) or self.restored(written)
         self[written] = found
         self.size += 1
         return found

@@ -52,6 +52,11 @@ def test_words_in_several_pieces(spark, corpus):
     assert found_disguised(spark, corpus, [*toxic, *clean]) == set(toxic)
 
 
+def test_disguises_of_any_length(spark, corpus):
+    toxic = ["you str" + "o" * 60 + "gat", "you s" + "*" * 90 + "trogat"]
+    assert found_disguised(spark, corpus, [*toxic, "r" + "o" * 60 + "ads"]) == set(toxic)
+
+
 def test_languages(corpus):
     words = {"en": "the house with this water and those trees", "de": "das haus mit diesem wasser und jenen bäumen"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=9)), lang, "s") for i in range(60) for lang in words]
