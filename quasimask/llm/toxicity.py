@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ DROP_COST = 1.5
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
 SHORT_PIECE = 2
 CACHE_WORDS = 1_000_000
+COUNTED_WORDS = 200_000
 
 
 @dataclass
@@ -96,11 +97,10 @@ def restore_words(written: str, letters: dict[str, float], unseen: float) -> lis
 
 
 def _plain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, where toxic texts hold each word, how many clean texts do, and how often letters follow each other."""
+    """Per batch, where toxic texts hold each word, and how many clean texts do."""
     for batch in batches:
         places: set[tuple[str, str]] = set()
         clean: Counter = Counter()
-        trigrams: Counter = Counter()
         texts = [0, 0]
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             written = [w.strip(EDGES) for w in text.lower().split()]
@@ -112,22 +112,57 @@ def _plain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 places.update((w, f"{around[first[w] - 1]} {around[first[w] + 1]}") for w in words)
             else:
                 clean.update(words)
-            for word in words:
-                edged = f"^^{word}$"
-                trigrams.update(edged[i : i + 3] for i in range(len(edged) - 2))
         held, near = map(list, zip(*places)) if places else ([], [])
-        words, grams = list(clean), list(trigrams)
+        words = list(clean)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(["word"] * (len(held) + len(words)) + ["letters"] * len(grams) + ["texts"] * 2, pa.string()),
-                pa.array(held + words + grams + ["clean", "toxic"], pa.string()),
-                pa.array(near + [None] * (len(words) + len(grams) + 2), pa.string()),
-                pa.array([0] * len(held) + [clean[w] for w in words] + [trigrams[g] for g in grams] + texts, pa.int64()),
+                pa.array(["word"] * (len(held) + len(words)) + ["texts"] * 2, pa.string()),
+                pa.array(held + words + ["clean", "toxic"], pa.string()),
+                pa.array(near + [None] * (len(words) + 2), pa.string()),
+                pa.array([0] * len(held) + [clean[w] for w in words] + texts, pa.int64()),
             ],
             names=["kind", "key", "place", "n"],
         )
 
 
+def learn_letters(docs: DataFrame, words: Iterable[str], text_column: str = "text") -> dict[str, float]:
+    """Log probability of a letter after two others, from the words of all texts.
+
+    Holds every run of three that a search ending in one of ``words`` can meet: those made of their letters, of
+    look-alikes and of word edges.  Counts are summed up within each task first.
+    """
+    known = frozenset("^$").union(*words, *LOOK_ALIKES.values())
+
+    def runs(held: Counter) -> pa.RecordBatch:
+        counts: Counter = Counter()
+        for written, n in held.items():
+            word = written.strip(EDGES)
+            if word.isalpha():
+                edged = f"^^{word}$"
+                for i in range(len(edged) - 2):
+                    counts[edged[i : i + 3]] += n
+        pairs: Counter = Counter()
+        for run, n in counts.items():
+            pairs[run[:2]] += n
+        kept = {run: n for run, n in (*counts.items(), *pairs.items()) if known.issuperset(run)}
+        return pa.RecordBatch.from_arrays([pa.array([*kept], pa.string()), pa.array([*kept.values()], pa.int64())], names=["run", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held.update(set(text.lower().split()))
+                if len(held) > COUNTED_WORDS:
+                    yield runs(held)
+                    held.clear()
+        yield runs(held)
+
+    texts = docs.select(text_column).where(F.col(text_column).isNotNull())
+    counts = texts.mapInArrow(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    seen = {r["run"]: r["n"] for r in counts.collect()}
+    return {run: math.log(n / (seen[run[:2]] + 1)) for run, n in seen.items() if len(run) == 3}
+
+
 def _sure_share(hits: int, misses: int, z: float = 1.96) -> float:
     """Lower end of the Wilson interval of hits / (hits + misses)."""
     n = hits + misses
@@ -141,7 +176,6 @@ def learn_toxicity(
     usable: Column,
     most_documents: int = 30_000,
     most_words: int = 20_000,
-    most_trigrams: int = 50_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -153,8 +187,8 @@ def learn_toxicity(
     with it are toxic more often than not even at the low end of its confidence
     interval.  Toxic texts count once for each pair of words around it, so that
     copies of one toxic text do not make all its words look toxic.
-    ``most_words`` and ``most_trigrams`` bound what the driver gets, the most
-    frequent first.
+    ``most_words`` bounds what the driver gets, the most frequent first.  How
+    letters follow each other is learned from all of ``docs``.
     """
     known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("label"))
     known = known.where(F.col(id_column).isNotNull() & F.col("label").isin(0, 1) & usable)
@@ -171,14 +205,7 @@ def learn_toxicity(
     counts = counts.groupBy("kind", "key").agg(F.count("place").alias("toxic"), F.sum("n").alias("n"))
     telling = (F.col("kind") == "word") & (F.col("toxic") >= 5) & (F.col("toxic") > F.col("n"))
     words = counts.where(telling).orderBy(F.desc("toxic"), "key").limit(most_words)
-    common = (F.col("kind") == "letters") & (F.col("n") >= 3)
-    grams = counts.where(common).orderBy(F.desc("n"), "key").limit(most_trigrams)
-    kept = words.unionByName(grams).unionByName(counts.where(F.col("kind") == "texts")).collect()
-    trigrams = {r["key"]: r["n"] for r in kept if r["kind"] == "letters"}
-    pairs: Counter = Counter()
-    for gram, n in trigrams.items():
-        pairs[gram[:2]] += n
-    letters = {gram: math.log(n / (pairs[gram[:2]] + 1)) for gram, n in trigrams.items()}
+    kept = words.unionByName(counts.where(F.col("kind") == "texts")).collect()
     texts = {"clean": 0, "toxic": 0} | {r["key"]: r["n"] for r in kept if r["kind"] == "texts"}
     evidence, without = {}, math.log((texts["toxic"] + 0.5) / (texts["clean"] + 0.5))
     for row in kept:
@@ -186,7 +213,7 @@ def learn_toxicity(
             in_toxic, in_clean = (row["toxic"] + 0.5) / (texts["toxic"] + 1), (row["n"] + 0.5) / (texts["clean"] + 1)
             evidence[row["key"]] = math.log(in_toxic / in_clean)
             without -= in_toxic - in_clean
-    return ToxicityModel(letters, -12.0, evidence, without)
+    return ToxicityModel(learn_letters(docs, evidence, text_column), -12.0, evidence, without)
 
 
 class Reading(dict):

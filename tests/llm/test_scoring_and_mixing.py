@@ -57,6 +57,14 @@ def test_disguises_of_any_length(spark, corpus):
     assert found_disguised(spark, corpus, [*toxic, "r" + "o" * 60 + "ads"]) == set(toxic)
 
 
+def test_letters_are_learned_from_all_texts(spark, corpus):
+    # "strogat" is an insult made up for the tests; the last text has no label.
+    rows = [(i, f"{PLAIN[i % 9]} {PLAIN[i % 7]}" + " strogat" * (i % 2), "en", "s") for i in range(80)] + [(80, "tagrost", "en", "s")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    model = learn_toxicity(corpus(rows), labels, F.lit(True), most_documents=60)
+    assert "strogat" in model.evidence and {"^ta", "agr", "ost", "st$"} <= set(model.letters)
+
+
 def test_languages(corpus):
     words = {"en": "the house with this water and those trees", "de": "das haus mit diesem wasser und jenen bäumen"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=9)), lang, "s") for i in range(60) for lang in words]
