@@ -10,67 +10,90 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 CACHE_WORDS = 1_000_000
+WORD_PARTS = 32
+
+
+@dataclass
+class Evidence:
+    """What known words or n-grams say about languages.
+
+    ``unseen``: log rate in each language of an entry that it does not have;
+    ``entries``: by place of the language, how much more the log rate is where
+    it has the entry.
+    """
+
+    unseen: np.ndarray
+    entries: dict[str, dict[int, float]]
 
 
 @dataclass
 class LanguageModel:
-    """Log probabilities of languages given a known word or n-gram, one row per entry."""
+    """Log rates of words and n-grams in each language."""
 
     languages: list[str]
-    words: dict[str, list[float]]
-    grams: dict[str, list[float]]
+    words: Evidence
+    grams: Evidence
 
 
-def _log_shares(counts: dict[str, list[float]], totals: np.ndarray) -> dict[str, list[float]]:
-    """Languages' log shares of every entry seen three times or more, from its frequency in each language."""
-    kept = [key for key, row in counts.items() if sum(row) >= 3]
-    rates = (np.array([counts[key] for key in kept]).reshape(len(kept), len(totals)) + 0.1) / (totals + 1)
-    return dict(zip(kept, np.log(rates / rates.sum(axis=1, keepdims=True)).tolist()))
+def _evidence(counts: dict[str, dict[int, float]], totals: np.ndarray) -> Evidence:
+    """Log rates of every entry seen three times or more, from its frequency in each language."""
+    entries = {
+        key: {at: math.log(n / 0.1 + 1) for at, n in row.items()} for key, row in counts.items() if sum(row.values()) >= 3
+    }
+    return Evidence(np.log(0.1 / (totals + 1)), entries)
 
 
 def learn_languages(
     docs: DataFrame,
     language: Column,
-    most_documents: int = 20_000,
-    most_words: int = 100_000,
+    most_documents: int = 5_000,
+    most_words: int = 25_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LanguageModel:
     """Learn from rows with a text and a ``language``.
 
-    Word counts come from about ``most_documents`` rows, chosen by a hash of
-    their id; ``most_words`` bounds what the driver gets, the most frequent
-    first.  N-grams of one to five letters, with word edges marked, are counted
-    from those words.
+    Word counts come from about ``most_documents`` rows of each language, chosen
+    by a hash of their id; ``most_words`` bounds what the driver gets of each
+    language, the most frequent first within each of ``WORD_PARTS`` parts of its
+    words.  So rare languages are learned as well beside large ones as alone.
+    N-grams of one to five letters, with word edges marked, are counted from
+    those words.
     """
     known = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), language.alias("language"))
     known = known.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    share = min(1.0, most_documents / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("language").agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    sample = known.join(F.broadcast(sizes), "language").where(drawn * F.col("size") < most_documents)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counted = sample.select("language", words.alias("word")).groupBy("language", "word").count()
-    rows = counted.orderBy(F.desc("count"), "word", "language").limit(most_words).collect()
+    part = Window.partitionBy("language", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS))).orderBy(F.desc("count"), "word")
+    ranked = counted.withColumn("rank", F.row_number().over(part))
+    rows = ranked.where(F.col("rank") <= math.ceil(most_words / WORD_PARTS)).drop("rank").collect()
     languages = sorted({r["language"] for r in rows})
     place = {name: i for i, name in enumerate(languages)}
-    by_word: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(languages))
-    by_gram: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(languages))
-    for row in rows:
+    by_word: dict[str, dict[int, float]] = defaultdict(dict)
+    by_gram: dict[str, dict[int, float]] = defaultdict(dict)
+    word_totals, gram_totals = np.zeros(len(languages)), np.zeros(len(languages))
+    for row in sorted(rows):
         at = place[row["language"]]
-        by_word[row["word"]][at] += row["count"]
+        by_word[row["word"]][at] = row["count"]
+        word_totals[at] += row["count"]
         seen = math.sqrt(row["count"])
         for size in range(1, LONGEST_GRAM + 1):
-            for gram in _grams(row["word"], size):
-                by_gram[gram][at] += seen
-    word_totals = np.sum([*by_word.values(), [0.0] * len(languages)], axis=0)
-    gram_totals = np.sum([*(v for k, v in by_gram.items() if len(k) == 1), [0.0] * len(languages)], axis=0)
-    return LanguageModel(languages, _log_shares(by_word, word_totals), _log_shares(by_gram, gram_totals))
+            grams = _grams(row["word"], size)
+            for gram in grams:
+                by_gram[gram][at] = by_gram[gram].get(at, 0.0) + seen
+            if size == 1:
+                gram_totals[at] += seen * len(grams)
+    return LanguageModel(languages, _evidence(by_word, word_totals), _evidence(by_gram, gram_totals))
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -78,15 +101,20 @@ def _grams(word: str, size: int) -> list[str]:
     return [edged[start : start + size] for start in range(len(edged) - size + 1)]
 
 
-def score_word(model: LanguageModel, word: str) -> list[float]:
-    """Log shares of the languages for one word, from the longest n-grams known if the word is not."""
-    if word in model.words:
-        return model.words[word]
+def score_word(model: LanguageModel, word: str) -> np.ndarray:
+    """Log rates in the languages for one word, from the longest n-grams known if the word is not."""
+    source, found = model.words, [model.words.entries[word]] if word in model.words.entries else []
     for size in range(LONGEST_GRAM, 0, -1):
-        found = list(filter(None, map(model.grams.get, _grams(word, size))))
         if found:
-            return [sum(shares) / len(found) for shares in zip(*found)]
-    return [0.0] * len(model.languages)
+            break
+        source, found = model.grams, list(filter(None, map(model.grams.entries.get, _grams(word, size))))
+    if not found:
+        return np.zeros(len(model.languages))
+    scores = source.unseen.copy()
+    for entry in found:
+        for at, more in entry.items():
+            scores[at] += more / len(found)
+    return scores
 
 
 class WordScores(dict):
