@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder of Parquet tables.
 
-Each job takes a ``SparkSession`` and the folder holding ``documents``, ``labels``
-and ``embeddings`` (``<folder>/<table>.parquet``), works on the whole table and
+Each job takes a ``SparkSession`` and the folder holding ``documents``, ``labels``,
+``benchmark`` and ``embeddings`` (``<folder>/<table>.parquet``), works on the whole table and
 returns a DataFrame.  Tokenizer files are found in the folder that the
 environment variable ``TOKENIZER_DIR`` names, on the driver and on every worker.
 """
@@ -19,9 +19,11 @@ from quasimask.llm.exact_dedup import exact_copies
 from quasimask.llm.nearest import nearest_neighbours
 from quasimask.llm.ngram_join import join_similar
 from quasimask.llm.pieces import decode_pieces, encode_pieces
+from quasimask.llm.ranked_search import build_text_index, search_texts
 from quasimask.llm.secret_scan import BASE_KINDS, scan_secrets
 from quasimask.llm.source_mix import mix_sources
 from quasimask.llm.token_counts import count_tokens
+from quasimask.llm.vector_copies import near_copies
 from quasimask.session import output_root
 
 CONTEXT_TOKENS = 2048
@@ -123,3 +125,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, to see what a corpus gives away of it."""
+    index = build_text_index(table(spark, folder, "documents"))
+    return search_texts(index, table(spark, folder, "benchmark"), wanted=10)
+
+
+def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings of one label that are nearly the same."""
+    return near_copies(table(spark, folder, "embeddings"), least=0.98)
