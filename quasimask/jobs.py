@@ -15,18 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quasimask.functions import hierarchies as H
+from quasimask.functions.column_rules import KEEP, category_rule, date_rule, path_rule
 from quasimask.operators import classes as C
+from quasimask.operators import disclosure as D
 from quasimask.operators import metrics as M
 from quasimask.operators import quality as Q
 from quasimask.operators import risk as R
 from quasimask.operators import transforms as T
 from quasimask.operators import versions as V
+from quasimask.operators.cleaning import clean_records
 from quasimask.operators.local_recoding import ORIGINAL, apply_mapping
+from quasimask.operators.mondrian import mondrian_groups
 from quasimask.plans import global_release as G
 from quasimask.plans import local as L
-from quasimask.session import output_root
+from quasimask.plans.chosen_release import best_levels_release, release_columns
+from quasimask.plans.comparison import compare_releases as compare
+from quasimask.plans.erasure import without_people
+from quasimask.session import materialize, output_root
 from quasimask.sources import case_files as CF
-from quasimask.sources.release_writer import read_release, text_columns, write_release
+from quasimask.sources.release_writer import read_release, text_columns, withdraw_release, write_release
 
 K, L3 = 4, 3
 
@@ -43,6 +50,16 @@ def _job_root(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def _publish_kept(rows: DataFrame, root: str) -> DataFrame:
+    """Write a full-domain release under ``root``; one that keeps no row empties the earlier release."""
+    rows = materialize(rows)
+    if rows.isEmpty():
+        withdraw_release(rows, f"{root}/release", K, L3)
+    else:
+        write_release(rows, f"{root}/release", K, L3)
+    return rows
+
+
 # ---------------------------------------------------------------------------
 # Classes, violations and row-level transforms
 # ---------------------------------------------------------------------------
@@ -188,6 +205,44 @@ def local_release_latest(spark, folder):
     return rel.rows
 
 
+def cleaned_local_release(spark, folder):
+    """The k=4, l=3 release over the latest version of each case, in standard spelling."""
+    latest = V.latest_versions(records(spark, folder))
+    rel = L.local_release(materialize(clean_records(latest, table(spark, folder, "localities"))), K, L3)
+    rel.write(_job_root(spark, "cleaned_local_release"))
+    return rel.rows
+
+
+def erase_people_from_release(spark, folder):
+    """The k=4, l=3 release without everyone who asked for deletion; the records without them are kept for later releases."""
+    root = _job_root(spark, "erase_people_from_release")
+    rel, remaining = without_people(records(spark, folder), table(spark, folder, "case_people"), K, L3)
+    remaining.write.mode("overwrite").parquet(f"{root}/case_records")
+    rel.write(root)
+    return rel.rows
+
+
+def mondrian_release(spark, folder):
+    """Every case in a group cut to fit the data, with 4 people and 3 sensitive values or more.
+
+    Written only if every group has them, with its mean class size beside that of the local release.
+    """
+    root = _job_root(spark, "mondrian_release")
+    recs = records(spark, folder)
+    rows, groups = mondrian_groups(recs, table(spark, folder, "case_people"), K, L3)
+    rows = materialize(rows)
+    sizes = [
+        M.average_class_size(classes).select(F.lit(method).alias("method"), "*")
+        for method, classes in (("mondrian", groups), ("local", L.local_release(recs, K, L3).classes))
+    ]
+    write_release(sizes[0].unionByName(sizes[1]), f"{root}/class_sizes", K, L3)
+    if groups.where((F.col("persons") < K) | (F.col("distinct_sensitive") < L3)).isEmpty():
+        write_release(rows, f"{root}/release", K, L3)
+    else:
+        withdraw_release(rows, f"{root}/release", K, L3)
+    return rows
+
+
 def class_report(spark, folder):
     return _release(spark, folder).class_report()
 
@@ -285,11 +340,26 @@ def write_release_job(spark, folder):
 
 def global_release(spark, folder):
     """k=4 full-domain release; written under k=4/l=3 unless nothing is kept."""
-    rel = G.global_release(records(spark, folder), K)
-    rows = rel.rows
-    if not rows.isEmpty():
-        write_release(rows, f"{_job_root(spark, 'global_release')}/release", K, L3)
-    return rows
+    return _publish_kept(G.global_release(records(spark, folder), K).rows, _job_root(spark, "global_release"))
+
+
+def optimal_global_release(spark, folder):
+    """The k=4 full-domain release at the levels that keep most detail; the scores of all levels are written beside it."""
+    root = _job_root(spark, "optimal_global_release")
+    rows, scores = best_levels_release(records(spark, folder), K)
+    write_release(scores, f"{root}/scores", K, L3)
+    return _publish_kept(rows, root)
+
+
+def global_release_chosen_columns(spark, folder):
+    """A k=4 full-domain release on place, birth year, outcome and sex, with one rule for each."""
+    rules = {"location": path_rule(1, "BR"), "birth_date": date_rule(2), "outcome": category_rule("RECUPERADO", "OBITO"), "sex": KEEP}
+    return _publish_kept(release_columns(records(spark, folder), K, rules), _job_root(spark, "global_release_chosen_columns"))
+
+
+def compare_releases(spark, folder):
+    """Rows lost, class sizes, diversity and discernibility of both release methods for six (k, l) pairs."""
+    return compare(records(spark, folder))
 
 
 def global_class_sizes(spark, folder):
@@ -363,10 +433,7 @@ def global_release_from_files(spark, folder):
     lines = _lines(spark, folder)
     root = _job_root(spark, "global_release_from_files")
     write_release(CF.quarantine_lines(lines), f"{root}/quarantine", K, L3)
-    rows = G.global_release(CF.read_records(lines), K).rows
-    if not rows.isEmpty():
-        write_release(rows, f"{root}/release", K, L3)
-    return rows
+    return _publish_kept(G.global_release(CF.read_records(lines), K).rows, root)
 
 
 # ---------------------------------------------------------------------------
@@ -479,11 +546,40 @@ def stream_release_refresh(spark, folder):
     return spark.read.parquet(f"{root}/table")
 
 
+def quarterly_releases(spark, folder):
+    """Every k=4, l=3 release published from the stream of notifications, one for each quarter that ended."""
+    from quasimask.streaming import case_streams as S
+    from quasimask.streaming import release_history as RH
+
+    root, _ = _stream_paths(spark, "quarterly_releases", folder)
+    schema = records(spark, folder).schema
+    RH.keep_quarterly_releases(S.file_stream(spark, folder, "case_records", schema), root, K, L3).awaitTermination()
+    RH.close_last_quarter(spark, root, schema, K, L3)
+    return RH.released_history(spark, root, schema)
+
+
 # ---------------------------------------------------------------------------
 # Attacks on releases
 # ---------------------------------------------------------------------------
 
 
+def linked_release_risk(spark, folder):
+    """How far the six releases of the local sweep, linked row by row, narrow each person's class."""
+    releases = L.local_releases(records(spark, folder), L.LOCAL_PAIRS)
+    return D.linked_classes([(rel.k, rel.l, rel.recoding.mapping) for rel in releases])
+
+
+def category_guessing_risk(spark, folder):
+    """How often race/colour of held-out cases is guessed from the classes of the k=4, l=3 release."""
+    return D.guessed_by_fold(_release(spark, folder).rows)
+
+
+def class_disclosure_audit(spark, folder):
+    """People, commonest race/colour and distance from the whole table for each class of the k=4, l=3 release."""
+    rows = materialize(_release(spark, folder).rows.select("case_id", "location", "birth_date", "race_color"))
+    return D.class_disclosure(rows, table(spark, folder, "case_people"))
+
+
 def release_linkage_risk(spark, folder):
     """Records narrowed below k when the six local sweep releases are linked."""
     from quasimask.operators.inference import linkage_risk

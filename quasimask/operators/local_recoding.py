@@ -116,6 +116,11 @@ class LocalRecoding:
         plan = self.last_phase.mapping_plan()
         return materialize(plan.join(self.classes, on=self.work_columns, how="inner").drop("_lvl"))
 
+    @property
+    def last_step(self) -> DataFrame:
+        """One row per class that the last phase started from (``from_...``), with its final class."""
+        return self.last_phase.step.drop("_rows").join(self.classes, on=self.work_columns, how="inner")
+
     @property
     def work_columns(self) -> list[str]:
         return [f"q{i}" for i in range(len(self.qis))]
@@ -184,18 +189,19 @@ class RecodingState:
     before: RecodingState | None = None
     step: DataFrame | None = None
     phase_states: list[DataFrame] = field(default_factory=list)
+    branches: int = 0
 
     @cached_property
     def mapping(self) -> DataFrame:
-        """One row per original tuple with its keys after this phase, stored when first used."""
-        return materialize(self.mapping_plan())
+        """One row per original tuple with its keys after this phase; stored if several later phases start from it."""
+        return materialize(self.mapping_plan()) if self.branches > 1 else self.mapping_plan()
 
     def mapping_plan(self) -> DataFrame:
         work = _work(len(self.qis))
         orig = _orig(len(self.qis))
         if self.before is None:
             return self.state.select(*self.keys, F.col("_n").alias("_rows"), *[F.col(w).alias(o) for w, o in zip(work, orig)])
-        if self.before.before is None:
+        if self.before.before is None:  # this phase starts from the original tuples
             return self.step.select(*self.keys, "_rows", *[F.col(f"from_{w}").alias(o) for w, o in zip(work, orig)])
         earlier = self.before.mapping.withColumnsRenamed({key: f"from_{key}" for key in self.keys})
         joined = earlier.join(self.step.drop("_rows"), on=[f"from_{key}" for key in self.keys], how="inner")
@@ -254,7 +260,8 @@ def run_phase(st: RecodingState, phase: Phase) -> RecodingState:
         violates = F.col("_size") < F.lit(phase.k)
         if phase.l is not None:
             violates = violates | (F.col("_div") < F.lit(phase.l))
-        violator_sets.append(s.where(violates).select(*keys))
+        # All columns of the state are read here, so that this set and the next round share one shuffle.
+        violator_sets.append(s.where(violates).select(*keys, "_n", *([F.size("_set").alias("_values")] if st.track else [])))
         state = _regroup(s.withColumns(_recoded(work, st.hierarchies, level, st.mode, violates)), keys, st.track)
 
     # Store the phase's state and its violator sets with one job.
@@ -264,6 +271,7 @@ def run_phase(st: RecodingState, phase: Phase) -> RecodingState:
     stored = materialize(tagged, partition_by="_tag")
     state = stored.where(F.col("_tag") == "state").select(*state.columns)
 
+    st.branches += 1
     step = st.state.select(*keys, F.col("_n").alias("_rows"), *[F.col(key).alias(f"from_{key}") for key in keys])
     for i, level in enumerate(levels):
         hits = stored.where(F.col("_tag") == f"round{i}").select(*keys, F.lit(True).alias("_hit"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quasimask.operators import classes as C
@@ -21,6 +21,7 @@ from quasimask.operators.local_recoding import (
     CURRENT,
     DATE,
     PATH,
+    Hierarchy,
     LocalRecoding,
     Phase,
     apply_mapping,
@@ -30,6 +31,8 @@ from quasimask.operators.local_recoding import (
     run_phase,
 )
 from quasimask.operators.transforms import IDENTIFIERS, QUASI_IDENTIFIERS, SENSITIVE, fill_missing, mask_identifiers
+from quasimask.session import materialize
+from quasimask.sources.delimited import read_delimited
 from quasimask.sources.release_writer import withdraw_release, write_release, write_releases
 
 # The (k, l) pairs of the standard local sweep.
@@ -98,6 +101,8 @@ class LocalRelease:
         if not allow_unsatisfied and not self.passes():
             self.withdraw(root)
             return None
+        # Stored, so that writing the rows and returning them join the records once.
+        self.rows = materialize(self.rows)
         path = write_release(self.rows, f"{root}/release", self.k, self.l)
         write_release(self.class_report(), f"{root}/class_report", self.k, self.l)
         return path
@@ -133,10 +138,11 @@ def local_releases(
     sensitive: str = SENSITIVE,
     mode: str = CURRENT,
     max_level: int = 4,
+    hierarchies: Sequence[Hierarchy] = (PATH, DATE),
 ) -> list[LocalRelease]:
     """Releases for several pairs; pairs with the same k share one k phase."""
     prepared = prepare(records, identifiers, qis, sensitive)
-    start = begin_recoding(prepared, qis, (PATH, DATE), sensitive, mode)
+    start = begin_recoding(prepared, qis, hierarchies, sensitive, mode)
     k_states = {}
     out = []
     for k, l in pairs:
@@ -157,9 +163,28 @@ def local_release(
     sensitive: str = SENSITIVE,
     mode: str = CURRENT,
     max_level: int = 4,
+    hierarchies: Sequence[Hierarchy] = (PATH, DATE),
 ) -> LocalRelease:
     """One local release: mask, enforce k, then enforce k and l on that result."""
-    return local_releases(records, [(k, l)], identifiers, qis, sensitive, mode, max_level)[0]
+    return local_releases(records, [(k, l)], identifiers, qis, sensitive, mode, max_level, hierarchies)[0]
+
+
+def repaired_release(released: DataFrame, k: int, l: int) -> LocalRelease:
+    """A release whose rows have changed since, with the classes that now miss ``k`` or ``l`` coarsened further."""
+    start = begin_recoding(released, QUASI_IDENTIFIERS, (PATH, DATE), SENSITIVE)
+    return LocalRelease(k, l, released, finish_recoding(run_phase(start, Phase(k, l))), start.state)
+
+
+def release_file(
+    spark: SparkSession, path: str, k: int, l: int, identifiers: Sequence[str], qis: Sequence[str], sensitive: str
+) -> LocalRelease:
+    """The local release of a ``;``-separated file with a header.
+
+    ``identifiers`` are masked; ``qis`` names the place and the birth date, in this
+    order, and ``sensitive`` the sensitive column.  All other columns of the file
+    are released as they are.
+    """
+    return local_release(materialize(read_delimited(spark, path)), k, l, identifiers, qis, sensitive)
 
 
 def k_anonymize(
@@ -266,8 +291,9 @@ def _tagged_union(parts: Sequence[tuple[LocalRelease, DataFrame]]) -> DataFrame
 def released_together(records: DataFrame, releases: Sequence[LocalRelease]) -> DataFrame:
     """Rows of several releases of the same records, tagged with ``k`` and ``l``, from one join.
 
-    The mappings are joined on the original tuple into one row per tuple
-    holding every release's values.  The records then meet that table once,
+    The mappings of the k phases are joined on the original tuple, and the far
+    fewer classes that each k-and-l phase starts from are joined to them, which
+    gives one row per tuple holding every release's values.  The records then meet that table once,
     so they are shuffled (or streamed past a broadcast mapping) once for all
     releases rather than once per release, and an explode yields one row
     per record and release.  The result equals the union of each release's
@@ -277,6 +303,10 @@ def released_together(records: DataFrame, releases: Sequence[LocalRelease]) -> D
     qis = list(releases[0].recoding.qis)
     orig = [f"o{i}" for i in range(len(qis))]
     combined = None
+    phases = {id(rel.recoding.last_phase.before): rel.recoding.last_phase.before for rel in releases}
+    for i, phase in enumerate(phases.values()):
+        after_k = phase.mapping.select(*orig, *[F.col(key).alias(f"_p{i}_{key}") for key in phase.keys])
+        combined = after_k if combined is None else combined.join(after_k, on=orig, how="inner")
     for i, rel in enumerate(releases):
         values = F.struct(
             F.lit(rel.k).cast("int").alias("k"),
@@ -284,8 +314,10 @@ def released_together(records: DataFrame, releases: Sequence[LocalRelease]) -> D
             *[F.col(f"q{j}").alias(q) for j, q in enumerate(qis)],
             *RELEASE_STATS,
         )
-        part = rel.recoding.mapping.select(*orig, values.alias(f"_r{i}"))
-        combined = part if combined is None else combined.join(part, on=orig, how="inner")
+        phase = rel.recoding.last_phase.before
+        prefix = f"_p{list(phases).index(id(phase))}_"
+        step = rel.recoding.last_step.select(*[F.col(f"from_{key}").alias(prefix + key) for key in phase.keys], values.alias(f"_r{i}"))
+        combined = combined.join(step, on=[prefix + key for key in phase.keys], how="inner")
     combined = combined.select(
         *[F.col(o).alias(q) for o, q in zip(orig, qis)],
         F.array(*[F.col(f"_r{i}") for i in range(len(releases))]).alias("_rels"),
