@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quasimask.llm.hot_keys import join_groups, run_number
 from quasimask.session import materialize
 
 
 def _towards_least(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node, and the node itself, to the least of its neighbourhood."""
     least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    linked = edges.join(least, "a")
+    linked = join_groups(edges.withColumn("run", run_number("b")), least, ["a"])
     return linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a > b").distinct()
 
 

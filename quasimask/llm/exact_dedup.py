@@ -7,22 +7,23 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quasimask.llm.hot_keys import join_groups, run_number
 from quasimask.llm.id_filter import drop_ids
 from quasimask.session import materialize
 
-RUNS_PER_TEXT = 256
+PREFIX = 8
 
 
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every row the text group it belongs to and the row of that group that stays.
 
     Texts are equal when they are identical after lower-casing A to Z.  Spark
-    samples splitters, range-partitions the normalised texts and sorts each
-    range on disk, which puts equal texts next to each other; neighbours are
-    then compared in full.  The sort key ends with one of ``RUNS_PER_TEXT`` run
-    numbers taken from the id, so a text that a third of all rows share is
-    spread over many ranges.  Its runs meet again as one small row each, under
-    the SHA-256 of the text.
+    range-partitions the normalised texts by their first characters, a hash of
+    the whole, and a run number taken from the id.  The splitters are sampled
+    from these short keys, and a text that a third of all rows share is spread
+    over many ranges.  Each range is sorted on disk by whole texts, which puts
+    equal ones next to each other; neighbours are then compared in full.  The
+    runs of a text meet again as one small row each, under its SHA-256.
 
     Returns the id, ``keep_id`` (largest id of the group), ``group_size``,
     ``kept`` and ``text_sha256`` (lower-case hex of the normalised text).  A null
@@ -33,14 +34,15 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase, ascii_lowercase)
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    rows = rows.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(RUNS_PER_TEXT)).cast("short"))
-    equal = Window.partitionBy("text", "run")
-    compared = rows.repartitionByRange("text", "run").select(
-        "id", F.max("id").over(equal).alias("run_keeps"), F.unhex(F.sha2("text", 256)).alias("digest")
+    keys = ["start", "code", "run"]
+    rows = rows.select("*", F.substring("text", 1, PREFIX).alias("start"), F.xxhash64("text").alias("code"), run_number("id").alias("run"))
+    equal = Window.partitionBy(*keys, "text")
+    compared = rows.repartitionByRange(*keys).select(
+        "id", F.max("id").over(equal).alias("run_keeps"), F.unhex(F.sha2("text", 256)).alias("digest"), "run"
     )
     compared = materialize(compared)
     groups = compared.groupBy("digest").agg(F.max("run_keeps").alias("keep_id"), F.count("*").alias("group_size"))
-    return compared.join(groups, "digest").select(
+    return join_groups(compared, groups, ["digest"]).select(
         F.col("id").alias(id_column),
         "keep_id",
         "group_size",
