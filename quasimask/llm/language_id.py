@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quasimask.llm.batches import slices
+
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
-CACHE_WORDS = 1_000_000
-WORD_PARTS = 32
+CACHE_WORDS = 200_000
 
 
 @dataclass
@@ -53,19 +54,17 @@ def _evidence(counts: dict[str, dict[int, float]], totals: np.ndarray) -> Eviden
 def learn_languages(
     docs: DataFrame,
     language: Column,
-    most_documents: int = 5_000,
-    most_words: int = 25_000,
+    most_documents: int = 1_500,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LanguageModel:
     """Learn from rows with a text and a ``language``.
 
     Word counts come from about ``most_documents`` rows of each language, chosen
-    by a hash of their id; ``most_words`` bounds what the driver gets of each
-    language, the most frequent first within each of ``WORD_PARTS`` parts of its
-    words.  So rare languages are learned as well beside large ones as alone.
-    N-grams of one to five letters, with word edges marked, are counted from
-    those words.
+    by a hash of their id.  That bounds what the driver gets, and rare languages
+    are learned as well beside large ones as alone.  No word of the sample is left
+    out.  N-grams of one to five letters, with word edges marked, are counted from
+    those words.  Repeated rows count each; without usable rows no language is known.
     """
     known = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), language.alias("language"))
     known = known.where(F.col("text").isNotNull() & F.col("language").isNotNull())
@@ -74,9 +73,7 @@ def learn_languages(
     sample = known.join(F.broadcast(sizes), "language").where(drawn * F.col("size") < most_documents)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counted = sample.select("language", words.alias("word")).groupBy("language", "word").count()
-    part = Window.partitionBy("language", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS))).orderBy(F.desc("count"), "word")
-    ranked = counted.withColumn("rank", F.row_number().over(part))
-    rows = ranked.where(F.col("rank") <= math.ceil(most_words / WORD_PARTS)).drop("rank").collect()
+    rows = counted.collect()
     languages = sorted({r["language"] for r in rows})
     place = {name: i for i, name in enumerate(languages)}
     by_word: dict[str, dict[int, float]] = defaultdict(dict)
@@ -142,18 +139,20 @@ def predict_languages(
     The score is the language's probability under the mean evidence of the
     words, sharpened by the square root of their number.  A text that is null or has no letter gets
     ``und`` and 0, as does every text when nothing was learned.  Ties go to the
-    first language in code point order.  Other columns are ignored.
+    first language in code point order.  Numerals such as "½" are no letters.
+    Repeated rows are judged alike; other columns are ignored; an empty table
+    gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         scores = WordScores(model)
-        for batch in batches:
+        for batch in slices(batches):
             found, sure = [], []
             for text in batch.column(1).to_pylist():
                 words = LETTERS.findall((text or "").lower())
-                if not words or not model.languages:
+                if not model.languages or not any(any(map(str.isalpha, word)) for word in words):
                     found.append(UNKNOWN)
                     sure.append(0.0)
                     continue

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quasimask.llm.batches import slices
 from quasimask.llm.components import connected
+from quasimask.llm.hot_keys import join_groups, run_number
 from quasimask.llm.id_filter import drop_ids, only_ids
 from quasimask.session import materialize
 
@@ -124,6 +126,18 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _single_cells(table: pa.Table) -> Iterator[pa.Table]:
+    """The cells of a sorted table one at a time, small neighbours together up to ``BLOCK_TEXTS`` rows."""
+    cells = table.column("cell").to_numpy()
+    starts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+    first = 0
+    for start, end in zip(starts, starts[1:]):
+        if end - first > BLOCK_TEXTS and start > first:
+            yield table.slice(first, start - first)
+            first = start
+    yield table.slice(first)
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
 
@@ -193,7 +207,7 @@ def join_similar(
     fewest = least_matches(threshold, tolerance)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             digests, values, sizes = [], [], []
             for text in batch.column(1).to_pylist():
                 runs = shingles(text or "", words)
@@ -211,13 +225,13 @@ def join_similar(
             yield from table.filter(pa.array(chosen)).to_batches()
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             runs = [shingles(text or "", words).tobytes() for text in batch.column(0).to_pylist()]
             digests = [hashlib.blake2b(r, digest_size=16).digest() for r in runs]
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(runs, pa.binary())], names=["digest", "runs"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_cells(batches):
+        for table in (part for whole in _whole_cells(batches) for part in _single_cells(whole)):
             left, right = _similar(table, _pairs_of(table, fewest), threshold)
             copies = table.column("copies").to_numpy()
             links = np.bincount(left, copies[right], len(table)) + np.bincount(right, copies[left], len(table))
@@ -271,7 +285,8 @@ def join_similar(
         F.coalesce("least", "first_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links"),
     )
-    return signed.select("id", "digest").join(classes, "digest").select(F.col("id").alias(id_column), "class_id", "links")
+    members = join_groups(signed.select("id", "digest", run_number("id").alias("run")), classes, ["digest"])
+    return members.select(F.col("id").alias(id_column), "class_id", "links")
 
 
 def keep_one_of_similar(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:

@@ -190,7 +190,8 @@ def decode_pieces(encoded: DataFrame, model: str, id_column: str = "doc_id") ->
     """The id, ``piece_ids`` and the ``text`` they stand for.
 
     Characters that the model's own normalisation changes come back changed;
-    ids outside the vocabulary raise an error; null ids count as none.
+    ids outside the vocabulary raise an error; null ids count as none.  Repeated
+    rows are decoded each; an empty table gives an empty result.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quasimask.llm.batches import slices
+
 # Letters that a digit or sign can stand for.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -28,7 +30,7 @@ SWAP_COST = 1.0
 DROP_COST = 1.5
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
 SHORT_PIECE = 2
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 COUNTED_WORDS = 200_000
 
 
@@ -149,7 +151,7 @@ def learn_letters(docs: DataFrame, words: Iterable[str], text_column: str = "tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 held.update(set(text.lower().split()))
                 if len(held) > COUNTED_WORDS:
@@ -175,7 +177,6 @@ def learn_toxicity(
     labels: DataFrame,
     usable: Column,
     most_documents: int = 30_000,
-    most_words: int = 20_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -187,7 +188,7 @@ def learn_toxicity(
     with it are toxic more often than not even at the low end of its confidence
     interval.  Toxic texts count once for each pair of words around it, so that
     copies of one toxic text do not make all its words look toxic.
-    ``most_words`` bounds what the driver gets, the most frequent first.  How
+    No such word is left out, so the sample alone bounds what the driver gets.  How
     letters follow each other is learned from all of ``docs``.
     """
     known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("label"))
@@ -204,8 +205,7 @@ def learn_toxicity(
     counts = counts.groupBy("kind", "key", "place").agg(F.sum("n").alias("n"))
     counts = counts.groupBy("kind", "key").agg(F.count("place").alias("toxic"), F.sum("n").alias("n"))
     telling = (F.col("kind") == "word") & (F.col("toxic") >= 5) & (F.col("toxic") > F.col("n"))
-    words = counts.where(telling).orderBy(F.desc("toxic"), "key").limit(most_words)
-    kept = words.unionByName(counts.where(F.col("kind") == "texts")).collect()
+    kept = counts.where(telling | (F.col("kind") == "texts")).collect()
     texts = {"clean": 0, "toxic": 0} | {r["key"]: r["n"] for r in kept if r["kind"] == "texts"}
     evidence, without = {}, math.log((texts["toxic"] + 0.5) / (texts["clean"] + 0.5))
     for row in kept:
@@ -328,7 +328,7 @@ def text_score(text: str, telling: TellingWords) -> float:
 def score_batches(model, text_place: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:
     """Each batch with the scores of its texts."""
     telling = TellingWords(model)
-    for batch in batches:
+    for batch in slices(batches):
         if telling.size > CACHE_WORDS:
             telling = TellingWords(model)
         yield batch, [text_score(text or "", telling) for text in batch.column(text_place).to_pylist()]
@@ -338,7 +338,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     """The id and ``score`` (0 to 1) of every row, from its whole text.
 
     Null and empty texts score like a text without any telling word.  Repeated rows score alike; other columns are
-    ignored.
+    ignored; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -352,7 +352,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
+
+    Null and empty texts score like a text without any telling word; repeated
+    rows stay or go together; an empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_column)
 
