@@ -25,6 +25,7 @@ WITHOUT_SPACES = re.compile(rf"[{LATIN}]+(?=[{SPACE}.,;:!?|]|\Z)|[^{SPACE}]+")
 SAFE_CUT = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 
 CACHE_WORDS = 1_000_000
+WORDS_AT_ONCE = 256
 
 
 def split_long(text: str, size: int) -> Iterator[str]:
@@ -71,6 +72,9 @@ class WordEncoder:
             out.extend([part] if part in self.special else self.words.findall(part))
         return out
 
+    def encode_words(self, words: list[str]) -> list[object]:
+        return [self.value(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def values(self, texts: list[str]) -> list[list[object]]:
         """For each text the values of its words in order; unseen words are encoded in one batch."""
         split = [self.chunks(t) for t in texts]
@@ -80,8 +84,7 @@ class WordEncoder:
                 self.cache = {}
                 unseen = set().union(*split)
             words = [w for w in unseen if w not in self.special]
-            encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.cache.update(zip(words, (self.value(e.ids) for e in encoded)))
+            self.cache.update(zip(words, self.encode_words(words)))
             self.cache.update(self.special)
         return [list(map(self.cache.__getitem__, chunks)) for chunks in split]
 
@@ -90,6 +93,33 @@ def ids_as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+class IdEncoder(WordEncoder):
+    """Keeps the ids of every word as bytes, and encodes new words many at a time.
+
+    Nothing merges across a special string, so words joined by one are encoded
+    as if they stood alone, and its id tells them apart.
+    """
+
+    def __init__(self, path: str, keeps_spaces: bool):
+        super().__init__(path, keeps_spaces, ids_as_bytes)
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        plain = [(token.content, i) for i, token in added if not (token.lstrip or token.rstrip or token.single_word)]
+        self.between = plain[0] if plain else None
+
+    def encode_words(self, words: list[str]) -> list[object]:
+        if self.between is None:
+            return super().encode_words(words)
+        text, own = self.between
+        found: list[object] = []
+        groups = [words[start : start + WORDS_AT_ONCE] for start in range(0, len(words), WORDS_AT_ONCE)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([text.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array([own, *encoded.ids, own], "<u4")
+            ends, data = (4 * np.flatnonzero(ids == own)).tolist(), ids.tobytes()
+            whole = len(ends) == len(group) + 1
+            found += [data[a + 4 : b] for a, b in zip(ends, ends[1:])] if whole else super().encode_words(group)
+        return found
+
+
 @functools.lru_cache(maxsize=2)
 def length_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
     return WordEncoder(path, keeps_spaces, len)
@@ -97,7 +127,7 @@ def length_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
 
 @functools.lru_cache(maxsize=2)
 def id_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
-    return WordEncoder(path, keeps_spaces, ids_as_bytes)
+    return IdEncoder(path, keeps_spaces)
 
 
 def balanced(texts: list[str], size: int) -> Iterator[list[tuple[int, str]]]:
