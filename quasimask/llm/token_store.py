@@ -123,13 +123,14 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store: ``id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``levels``.
 
     Each file run carries its own starts; the offset of a run is the sum of the
-    runs before it, taken from one small row per run.
+    runs before it, taken from one small row per run.  There are as many runs as
+    tasks wrote the store, so every task can get all of these rows.
     """
     stored = spark.read.parquet(path)
     runs = stored.groupBy("run").agg(F.sum("n_tokens").alias("held"))
     before = F.coalesce(F.sum("held").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = runs.select("run", before.alias("offset"))
-    return stored.join(offsets, "run").select(
+    return stored.join(F.broadcast(offsets), "run").select(
         "id", (F.col("offset") + F.col("run_start")).alias("start"), "n_tokens", "levels"
     )
 
