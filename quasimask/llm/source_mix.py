@@ -9,9 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quasimask.llm.id_filter import free_names
 from quasimask.session import materialize
 
 GROUP_ROWS = 5_000
+LARGE_SHARE = 200
 FAN_IN = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -77,6 +79,31 @@ def pair_up(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
     return rows.assign(part=part)
 
 
+def round_large(rows: pd.DataFrame) -> pd.DataFrame:
+    """Round the documents that hold 1/``LARGE_SHARE`` or more of their source's words, from the largest down.
+
+    What a document takes too much or too little is spread evenly over all smaller
+    ones, the rest of the source included, by changing the part that each of them
+    is taken with.  If they could not make up for one of the two choices, the
+    other is made.  ``rest_part`` is the part left for the rest of the source.
+    """
+    rows = rows.sort_values(["size", "draw", "id"], ascending=[False, True, True], ignore_index=True)
+    rng = np.random.default_rng(np.abs(rows["draw"].to_numpy()[:4]))
+    share, left = float(rows["part"].iloc[0]), float(rows["source_size"].iloc[0])
+    parts = np.zeros(len(rows))
+    for place, size in enumerate(rows["size"].tolist()):
+        left -= size
+        more, less = (share - size * (1 - share) / left, share + size * share / left) if left > 0 else (2.0, 2.0)
+        up = share > rng.random()
+        if (0 <= more <= 1) != (0 <= less <= 1):
+            up = 0 <= more <= 1
+        elif not 0 <= more <= 1:
+            up = share >= 0.5
+        parts[place] = float(up)
+        share = min(1.0, max(0.0, more if up else less)) if left > 0 else share
+    return rows.assign(part=parts, rest_part=share)
+
+
 def settle(group: pd.DataFrame) -> pd.DataFrame:
     return pair_up(group, last=False)
 
@@ -85,6 +112,10 @@ def settle_last(group: pd.DataFrame) -> pd.DataFrame:
     return pair_up(group, last=True)
 
 
+def _sql(table: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -98,8 +129,9 @@ def mix_sources(
 
     Every document of a source has the same expected number of copies, its
     source's target over its source's words.  The fractional part is settled by
-    dependent rounding: pairs of documents exchange words at random until one
-    is whole, in groups of about ``GROUP_ROWS`` documents.  Each group leaves at
+    dependent rounding.  The few documents that make up much of a source come
+    first, see :func:`round_large`.  Then pairs of documents exchange words at
+    random until one is whole, in groups of about ``GROUP_ROWS`` documents.  Each group leaves at
     most one open document; these meet in groups of up to ``FAN_IN``, level by
     level, until one per source is left, so a source misses its target by one
     document at most.  Draws depend on ids only, and reruns agree.
@@ -130,9 +162,17 @@ def mix_sources(
             F.when(F.col("size") > 0, copies - F.floor(copies)).otherwise(0.0).alias("part"),
         )
     )
+    expected = materialize(expected)
+    is_large = (F.col("size") * LARGE_SHARE >= F.col("source_size")) & (F.col("part") > 0)
+    large = materialize(
+        expected.where(is_large).groupBy("source").applyInPandas(round_large, f"{_sql(expected)}, rest_part double")
+    )
+    rest = large.groupBy(F.col("source").alias("own")).agg(F.first("rest_part").alias("rest_part"))
+    part = F.when(F.col("part") > 0, F.coalesce("rest_part", "part")).otherwise(F.col("part"))
+    open_rows = expected.where(~is_large).join(rest, F.col("source").eqNullSafe(F.col("own")), "left").withColumn("part", part)
     nodes = targets.agg(F.max(groups)).first()[0] or 0
-    settled = []
-    open_rows = expected
+    open_rows = open_rows.select(expected.columns)
+    settled = [large.select(expected.columns)]
     while True:
         last = nodes <= 1
         round_group = settle_last if last else settle
@@ -159,7 +199,7 @@ def repeat_to_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> Data
     taken as often as the first of them.  Rows without words are not taken.
     """
     mixed = mix_sources(docs, id_column=id_column, **options)
-    taken = mixed.where("copies > 0").groupBy(F.col(id_column).alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    joined = docs.join(taken, docs[id_column].eqNullSafe(taken["taken_id"]))
-    copies = joined.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
-    return copies.select(*(docs[c] for c in docs.columns))
+    own, times, number = free_names(docs, "taken_id", "times", "number")
+    taken = mixed.where("copies > 0").groupBy(F.col(id_column).alias(own)).agg(F.max("copies").alias(times))
+    joined = docs.join(taken, F.col(id_column).eqNullSafe(F.col(own)))
+    return joined.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)
