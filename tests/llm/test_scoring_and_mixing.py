@@ -78,7 +78,7 @@ def test_rare_languages_are_learned_beside_large_ones(corpus):
     draw = random.Random(5)
     large = [(i, " ".join(f"{a}{b}" for a, b in zip(draw.choices(PLAIN, k=9), draw.choices(PLAIN, k=9))), "en", "s") for i in range(3000)]
     rare = [(3000 + i, "talo ja vesi sekä nuo puut", "fi", "s") for i in range(12)]
-    model = learn_languages(corpus(large + rare), F.col("lang"), most_documents=20, most_words=64)
+    model = learn_languages(corpus(large + rare), F.col("lang"), most_documents=20)
     got = predict_languages(corpus([(0, "vesi ja talo", None, "s"), (1, "the water meeting", None, "s")]), model).collect()
     assert {r.doc_id: r.lang_pred for r in got} == {0: "fi", 1: "en"}
 
