@@ -24,6 +24,7 @@ from quasimask.operators import risk as R
 from quasimask.operators import transforms as T
 from quasimask.operators import versions as V
 from quasimask.operators.cleaning import clean_records
+from quasimask.operators.exposure import identifying_sets, protected_counts, with_person
 from quasimask.operators.local_recoding import ORIGINAL, apply_mapping
 from quasimask.operators.mondrian import mondrian_groups
 from quasimask.plans import global_release as G
@@ -483,6 +484,24 @@ def approx_class_size_quantiles(spark, folder):
     return R.approx_class_size_quantiles(records(spark, folder))
 
 
+def identifying_column_sets(spark, folder):
+    """Which combinations of five columns single people out, to choose what a release must coarsen."""
+    rows = records(spark, folder).select(
+        "case_id", "birth_date", "location", F.to_date("notified_at").alias("notified_day"), "sex", "reporting_unit.unit_code"
+    )
+    columns = ["birth_date", "location", "notified_day", "sex", "unit_code"]
+    return identifying_sets(with_person(rows, table(spark, folder, "case_people")), columns)
+
+
+def publishable_case_counts(spark, folder):
+    """Cases per city and month with totals; counts of fewer than 4 people can't be read or worked out."""
+    latest = V.latest_versions(records(spark, folder).select("case_id", "location", "notified_at", "received_at"))
+    cases = latest.select(
+        "case_id", H.path_at(F.col("location"), 1).alias("place"), F.trunc("notified_at", "month").alias("month")
+    )
+    return protected_counts(with_person(cases, table(spark, folder, "case_people")), "place", "month")
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("case_records", "case_files", "localities")
+TABLES = ("case_records", "case_files", "localities", "case_people")
 
 
 def duck(folder: str, sql: str):
