@@ -27,6 +27,7 @@ from quasimask.operators.cleaning import clean_records
 from quasimask.operators.exposure import identifying_sets, protected_counts, with_person
 from quasimask.operators.local_recoding import ORIGINAL, apply_mapping
 from quasimask.operators.mondrian import mondrian_groups
+from quasimask.operators.transforms import QUASI_IDENTIFIERS
 from quasimask.plans import global_release as G
 from quasimask.plans import local as L
 from quasimask.plans.chosen_release import best_levels_release, release_columns
@@ -35,6 +36,7 @@ from quasimask.plans.erasure import without_people
 from quasimask.session import materialize, output_root
 from quasimask.sources import case_files as CF
 from quasimask.sources.release_writer import read_release, text_columns, withdraw_release, write_release
+from quasimask.streaming.live_table import current_rows
 
 K, L3 = 4, 3
 
@@ -521,7 +523,7 @@ def stream_class_sizes(spark, folder):
     root, ckpt = _stream_paths(spark, "stream_class_sizes", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
     S.keep_class_sizes(src, f"{root}/table", ckpt).awaitTermination()
-    return spark.read.parquet(f"{root}/table").select("location", "birth_date", "class_size", "last_received_at")
+    return current_rows(spark, f"{root}/table", QUASI_IDENTIFIERS).select("location", "birth_date", "class_size", "last_received_at")
 
 
 def stream_k_risk(spark, folder):
@@ -531,7 +533,7 @@ def stream_k_risk(spark, folder):
     root, ckpt = _stream_paths(spark, "stream_k_risk", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
     S.keep_k_risk(src, f"{root}/table", ckpt).awaitTermination()
-    return spark.read.parquet(f"{root}/table").select("k", "classes_below", "rows_below", "rows_total", "share_below")
+    return S.current_k_risk(spark, f"{root}/table").select("k", "classes_below", "rows_below", "rows_total", "share_below")
 
 
 def stream_latest_versions(spark, folder):
@@ -542,7 +544,7 @@ def stream_latest_versions(spark, folder):
     schema = records(spark, folder).schema
     src = S.file_stream(spark, folder, "case_records", schema)
     S.keep_latest_versions(src, f"{root}/table", ckpt).awaitTermination()
-    return spark.read.parquet(f"{root}/table").select(*schema.fieldNames())
+    return current_rows(spark, f"{root}/table", [V.CASE_KEY]).select(*schema.fieldNames())
 
 
 def stream_read_records(spark, folder):
@@ -562,7 +564,7 @@ def stream_release_refresh(spark, folder):
     root, ckpt = _stream_paths(spark, "stream_release_refresh", folder)
     src = S.file_stream(spark, folder, "case_records", records(spark, folder).schema)
     S.keep_release(src, f"{root}/landing", f"{root}/release", f"{root}/table", ckpt, K, L3).awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return current_rows(spark, f"{root}/table")
 
 
 def quarterly_releases(spark, folder):

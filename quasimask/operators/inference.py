@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quasimask.operators.disclosure import linked_classes
+
 
 def linkage_risk(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
     """How far joining several local releases narrows each record's class.
@@ -31,34 +33,16 @@ def linkage_risk(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
     release's k (``rows_below_k_linked``), their share, and the smallest
     linked class.
     """
-    base = None
-    for i, (_, _, m) in enumerate(mappings):
-        part = m.select("o0", "o1", F.col("q0").alias(f"a{i}"), F.col("q1").alias(f"b{i}"), *(["_rows"] if i == 0 else []))
-        base = part if base is None else base.join(part, on=["o0", "o1"], how="inner")
-    keys = [c for i in range(len(mappings)) for c in (f"a{i}", f"b{i}")]
-    linked = base.groupBy(*keys).agg(F.sum("_rows").alias("_linked"))
-    per_orig = base.join(linked, on=keys, how="inner")
-    out = None
-    for i, (k, l, _) in enumerate(mappings):
-        stats = per_orig.agg(
-            F.sum("_rows").cast("bigint").alias("rows"),
-            F.count_distinct(F.col(f"a{i}"), F.col(f"b{i}")).cast("bigint").alias("classes"),
-            F.count_distinct(*[F.col(c) for c in keys]).cast("bigint").alias("linked_classes"),
-            F.coalesce(F.sum(F.when(F.col("_linked") < k, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rows_below_k_linked"),
-            F.min("_linked").cast("bigint").alias("min_linked_class_size"),
-        )
-        part = stats.select(
-            F.lit(k).cast("int").alias("k"),
-            F.lit(l).cast("int").alias("l"),
-            "rows",
-            "classes",
-            "linked_classes",
-            "rows_below_k_linked",
-            F.coalesce(F.try_divide(F.col("rows_below_k_linked").cast("double"), F.col("rows").cast("double")), F.lit(0.0)).alias("share_below_k_linked"),
-            "min_linked_class_size",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return linked_classes(mappings).select(
+        "k",
+        "l",
+        "rows",
+        F.col("release_classes").alias("classes"),
+        "linked_classes",
+        F.col("rows_below_k").alias("rows_below_k_linked"),
+        F.col("share_below_k").alias("share_below_k_linked"),
+        F.col("smallest_linked_class").alias("min_linked_class_size"),
+    )
 
 
 def inference_risk(

@@ -17,6 +17,8 @@ from quasimask.operators import versions as V
 from quasimask.plans import local as L
 from quasimask.sources import case_files as CF
 from quasimask.streaming import case_streams as S
+from quasimask.streaming import live_table
+from quasimask.streaming.live_table import current_rows, replace_rows, upsert_rows
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -59,7 +61,7 @@ def _stream(spark, folder, table):
 def test_class_sizes(spark, landing):
     root, ckpt = _out()
     S.keep_class_sizes(_stream(spark, landing, "case_records"), f"{root}/t", ckpt).awaitTermination()
-    got = spark.read.parquet(f"{root}/t").select("location", "birth_date", "class_size", "last_received_at")
+    got = current_rows(spark, f"{root}/t", ["location", "birth_date"]).select("location", "birth_date", "class_size", "last_received_at")
     want = (
         _all(spark, landing, "case_records")
         .where("location is not null and birth_date is not null")
@@ -72,7 +74,7 @@ def test_class_sizes(spark, landing):
 def test_k_risk(spark, landing):
     root, ckpt = _out()
     S.keep_k_risk(_stream(spark, landing, "case_records"), f"{root}/t", ckpt).awaitTermination()
-    got = spark.read.parquet(f"{root}/t").select("k", "classes_below", "rows_below", "rows_total", "share_below")
+    got = S.current_k_risk(spark, f"{root}/t").select("k", "classes_below", "rows_below", "rows_total", "share_below")
     want = R.reidentification_risk(_all(spark, landing, "case_records"))
     assert Counter(rows_of(got)) == Counter(rows_of(want))
 
@@ -80,7 +82,7 @@ def test_k_risk(spark, landing):
 def test_latest_versions(spark, landing):
     root, ckpt = _out()
     S.keep_latest_versions(_stream(spark, landing, "case_records"), f"{root}/t", ckpt).awaitTermination()
-    got = spark.read.parquet(f"{root}/t")
+    got = current_rows(spark, f"{root}/t", ["case_id"])
     want = V.latest_versions(_all(spark, landing, "case_records")).select(*got.columns)
     assert Counter(rows_of(got)) == Counter(rows_of(want))
 
@@ -106,7 +108,7 @@ def test_release_refresh_lands_every_row(spark, landing):
     assert Counter(rows_of(landed)) == Counter(rows_of(everything))
     rel = L.local_release(everything, 4, 3)
     want = rel.rows if rel.passes() else rel.rows.limit(0)
-    published = spark.read.parquet(f"{root}/table").select(*want.columns)
+    published = current_rows(spark, f"{root}/table").select(*want.columns)
     assert Counter(rows_of(published)) == Counter(rows_of(want))
 
 
@@ -141,3 +143,28 @@ def test_corrected_delivery_replaces_records_and_malformed_lines(spark):
         for path, want in (("parsed", CF.read_records(everything)), ("bad", CF.quarantine_lines(everything))):
             got = spark.read.schema(want.schema).parquet(f"{root}/{path}").select(*want.columns)
             assert Counter(rows_of(got)) == Counter(rows_of(want)), (day, path)
+
+
+def test_live_table_merges_and_keeps_what_readers_have_open(spark, monkeypatch):
+    monkeypatch.setattr(live_table, "MERGE_EVERY", 3)
+    table, want = _out()[0], {}
+    for batch in range(7):
+        changed = {key: f"{key} in {batch}" for key in (batch % 4, None, 10 + batch)}
+        frame = spark.createDataFrame(list(changed.items()), "id int, note string")
+        # The second attempt stands for one repeated after a failure.
+        for _ in range(2 if batch in (3, 4) else 1):
+            upsert_rows(frame, batch, table, ["id"])
+        want |= changed
+        if batch in (2, 3, 6):
+            assert dict(map(tuple, current_rows(spark, table, ["id"]).collect())) == want
+        if batch == 2:
+            opened, then = current_rows(spark, table, ["id"]), dict(want)
+    assert dict(map(tuple, opened.collect())) == then
+    assert sorted(name for name in os.listdir(f"{table}/rows") if "=" in name) == ["base=0", "base=3", "base=6"]
+
+
+def test_replaced_table_has_only_the_last_rows(spark):
+    table = _out()[0]
+    for batch, rows in enumerate(([(1,), (2,)], [(3,)], [])):
+        replace_rows(spark.createDataFrame(rows, "id int"), batch, table)
+        assert [tuple(r) for r in current_rows(spark, table).sort("id").collect()] == rows
