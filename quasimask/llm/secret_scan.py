@@ -52,6 +52,7 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
 def scan_secrets(
     docs: DataFrame,
     most_owners: int = 2,
+    most_repositories: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
     repository_column: str = "doc_id",
@@ -61,15 +62,16 @@ def scan_secrets(
 
     Candidates are found text by text.  The SHA-256 digests of their values are
     then counted over the whole corpus by distinct repositories and owners.  A
-    value that more than ``most_owners`` owners hold is a copied example;
-    anything rarer belongs to its owner and looks live.  Candidates of kind
+    value that more than ``most_owners`` owners or ``most_repositories``
+    repositories hold is a copied example; anything rarer belongs to its owner
+    and looks live.  Candidates of kind
     ``random`` have no telling context, so only the live-looking ones are kept.
 
     Returns one row per row: the id and ``secrets``, an array in text order of
     ``start``, ``kind``, ``end``, ``repositories``, ``owners`` and ``live``; empty
     where nothing was found.  Null texts count as empty; a null owner or
     repository adds nothing to the counts; repeated rows are scanned each, but
-    count once.  Other columns are ignored.
+    count once.  Other columns are ignored; an empty table gives an empty result.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +103,7 @@ def scan_secrets(
     spread = single.groupBy("digest").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     judged = (
         single.join(spread, "digest")

@@ -83,6 +83,15 @@ def test_rare_languages_are_learned_beside_large_ones(corpus):
     assert {r.doc_id: r.lang_pred for r in got} == {0: "fi", 1: "en"}
 
 
+def test_secrets_that_many_repositories_hold_are_examples(spark):
+    # Made-up credentials: one owner copies the first into four documents, the second into two.
+    values = ["hunter2hunter2"] * 4 + ["other9other9"] * 2
+    rows = [(i, f"password = {value}", "a") for i, value in enumerate(values)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: [(s.repositories, s.live) for s in r.secrets] for r in scan_secrets(docs, most_repositories=3).collect()}
+    assert found == {i: [(4, False)] if i < 4 else [(2, True)] for i in range(6)}
+
+
 def test_secrets_that_many_owners_hold_are_examples(corpus):
     # Keys made up for the test.
     shared, own = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "Q7X2" * 4
