@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each job returns, used to test the Spark jobs.
 
 Each ``<name>.sql`` file is a brute-force statement of one job's result
-over views named ``case_records``, ``case_files`` and ``localities``.  The
+over views named ``case_records``, ``case_files``, ``localities`` and ``case_people``.  The
 local-recoding statements recode row by row and run every round up to the
 maximum level, so they also check that the Spark plan's shorter round count
 gives the same rows.
