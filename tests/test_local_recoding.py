@@ -129,3 +129,9 @@ def test_every_row_and_pass_through_column_is_kept(spark):
     out = rel.rows
     assert out.count() == df.count()
     assert by_id(out, "note") == by_id(df, "note")
+
+
+def test_class_tables_are_not_broadcast_for_their_small_files(spark):
+    rel = local_release(records(spark), 2, 2)
+    plan = rel.rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
