@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quasimask.session import materialize
+from quasimask.session import materialize, merge_join
 
 CLASS = ("location", "birth_date")
 
@@ -26,7 +26,7 @@ def linked_classes(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
     linked = None
     for number, (_, _, mapping) in enumerate(mappings):
         part = mapping.select("o0", "o1", F.struct("q0", "q1").alias(f"c{number}"), *(["_rows"] if number == 0 else []))
-        linked = part if linked is None else linked.join(part, ["o0", "o1"])
+        linked = part if linked is None else merge_join(linked, part, ["o0", "o1"])
     names = [f"c{number}" for number in range(len(mappings))]
     classes = materialize(linked.groupBy(*names).agg(F.sum("_rows").alias("size")))
     # One row for each linked class and release; a release class is the distinct values among them.
