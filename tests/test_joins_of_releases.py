@@ -24,3 +24,8 @@ def test_mappings_are_linked_without_broadcasts(spark, monkeypatch):
     mapping = local_release(records(spark), 2, 2).recoding.mapping
     assert D.linked_classes([(2, 2, mapping), (4, 2, mapping)]).count() == 2
     assert "Broadcast" not in plan_of(stored[0])
+
+
+def test_steps_of_a_sweep_are_joined_without_broadcasts(spark):
+    for rel in local_releases(records(spark), [(2, 2), (4, 2), (4, 3)]):
+        assert "Broadcast" not in plan_of(rel.recoding.last_step)
