@@ -29,3 +29,15 @@ def test_mappings_are_linked_without_broadcasts(spark, monkeypatch):
 def test_steps_of_a_sweep_are_joined_without_broadcasts(spark):
     for rel in local_releases(records(spark), [(2, 2), (4, 2), (4, 3)]):
         assert "Broadcast" not in plan_of(rel.recoding.last_step)
+
+
+def test_records_are_repeated_for_their_quarters_after_the_join(spark):
+    quarters = [date(2020, 1, 1), date(2020, 4, 1)]
+    first = F.when(F.col("case_id") % 3 == 0, F.lit(quarters[1])).otherwise(F.lit(quarters[0]))
+    landed = records(spark).withColumn(RH.QUARTER, first)
+    covered = landed.withColumn(RH.QUARTER, F.explode(F.filter(F.array(*map(F.lit, quarters)), lambda q: q >= F.col(RH.QUARTER))))
+    release = local_release(covered, 2, 2, qis=("location", "birth_date", RH.QUARTER), hierarchies=(PATH, DATE, RH.AS_IT_IS))
+    rows = RH._released_rows(landed, release.recoding, quarters)
+    assert Counter(rows_of(rows)) == Counter(rows_of(release.rows.withColumn(RH.QUARTER, F.col(RH.QUARTER).cast("date"))))
+    plan = plan_of(rows)
+    assert plan.index("Generate") < plan.index("SortMergeJoin")
