@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quasimask.plans.local import LocalRelease, local_release, repaired_release
+from quasimask.operators.local_recoding import apply_mapping, then_recoded
+from quasimask.plans.local import LocalRelease, local_release, prepare, repaired_release
+from quasimask.session import materialize
 
 
 def cases_to_erase(people: DataFrame) -> DataFrame:
@@ -18,8 +20,13 @@ def without_people(records: DataFrame, people: DataFrame, k: int, l: int) -> tup
     """The local release of ``records`` without the people to erase, and the records without them.
 
     The rest is coarsened from its released values on, and only in classes that
-    the erased rows leave too small or too uniform.
+    the erased rows leave too small or too uniform.  Both recodings depend on the
+    original values alone, so the remaining records are joined to their outcome once.
     """
-    erased = cases_to_erase(people)
-    released = local_release(records, k, l).rows.drop("class_size", "distinct_sensitive")
-    return repaired_release(released.join(erased, "case_id", "left_anti").select(*released.columns), k, l), records.join(erased, "case_id", "left_anti")
+    remaining = materialize(records.join(cases_to_erase(people), "case_id", "left_anti").select(*records.columns))
+    published = local_release(records, k, l).recoding
+    prepared = prepare(remaining)
+    repaired = repaired_release(apply_mapping(prepared, published, extra=()), k, l)
+    repaired.prepared = prepared
+    repaired.recoding.mapping = then_recoded(published, repaired.recoding)
+    return repaired, remaining

@@ -41,3 +41,10 @@ def test_records_are_repeated_for_their_quarters_after_the_join(spark):
     assert Counter(rows_of(rows)) == Counter(rows_of(release.rows.withColumn(RH.QUARTER, F.col(RH.QUARTER).cast("date"))))
     plan = plan_of(rows)
     assert plan.index("Generate") < plan.index("SortMergeJoin")
+
+
+def test_remaining_records_are_joined_once_after_an_erasure(spark):
+    people = spark.createDataFrame([(1, 71, "2021-01-01"), (5, 75, None)], "case_id long, person_id long, erasure_requested_at string")
+    rel, remaining = without_people(records(spark), people, 2, 2)
+    assert plan_of(rel.rows).count("Join") == 1
+    assert {r["case_id"] for r in remaining.collect()} == set(range(2, 13)) == {r["case_id"] for r in rel.rows.collect()}
