@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from quasimask.session import materialize
 
-# Sketches of 2**4 hashes count exactly up to 16 people.
-SKETCH_SIZE = 4
-MOST_EXACT = 2**SKETCH_SIZE
+# Rows that one task counts, each once for every set of columns.
+TASK_ROWS = 1_000_000
+# A value with more than one in so many rows is common: its rows go to many tasks.
+COMMON_SHARE = 1_000
+# More people than this do not count as singled out.
+MOST_PERSONS = 16
 
 
 def with_person(rows: DataFrame, people: DataFrame, key: str = "case_id", name: str = "person") -> DataFrame:
@@ -29,34 +32,37 @@ def with_person(rows: DataFrame, people: DataFrame, key: str = "case_id", name:
 def identifying_sets(rows: DataFrame, columns: Sequence[str], person: str = "person", least_persons: int = 4) -> DataFrame:
     """For every non-empty set of ``columns``, its classes and the rows in classes of fewer than ``least_persons`` people.
 
-    Null equals null, and text is compared exactly.  The rows are grouped once, by all columns.  Each
-    smaller set is then counted from the classes of a set with one column more, the last one that it
-    lacks, so name the columns with few values last.  People are carried along as sketches, which are
-    exact for so few (``least_persons`` is 16 at most) but for equal 64-bit hashes.
+    Null equals null, text is compared exactly, and people are counted exactly.  Sets are counted
+    together if their first column is the same.  Rows that agree in it go to the same task, so all
+    these sets need one shuffle of the rows; those with a common value are dealt out by person too.
 
     Columns: ``columns`` (names joined by commas), ``column_count``, ``classes``, ``rows_at_risk`` and
     ``share_at_risk``; without rows, all sets are there with zeros.
     """
-    if not 1 <= least_persons <= MOST_EXACT:
-        raise ValueError(f"least_persons must be 1 to {MOST_EXACT}, got {least_persons}")
+    if not 1 <= least_persons <= MOST_PERSONS:
+        raise ValueError(f"least_persons must be 1 to {MOST_PERSONS}, got {least_persons}")
     keys = [f"c{i}" for i in range(len(columns))]
     # The last column has the lowest bit.
     bits = {key: 1 << i for i, key in enumerate(reversed(keys))}
     everything = 2 ** len(keys) - 1
     named = rows.select(*[F.col(c).alias(key) for c, key in zip(columns, keys)], F.col(person).alias("person"))
-    classes = named.groupBy(F.lit(everything).alias("members"), *keys).agg(
-        F.count("*").alias("n"), F.theta_sketch_agg("person", SKETCH_SIZE).alias("people")
-    )
+    named = materialize(named)
+    total = named.count()
     counted = None
-    for level in range(len(keys)):
-        if level:
-            classes = _without_one_column(classes, bits)
-        classes = materialize(classes)
-        few = F.theta_sketch_estimate("people") < least_persons
-        totals = classes.groupBy("members").agg(
-            F.count("*").alias("classes"), F.sum("n").alias("rows"), F.sum(F.when(few, F.col("n")).otherwise(0)).alias("rows_at_risk")
-        )
-        counted = totals if counted is None else counted.unionByName(totals)
+    for i, first in enumerate(keys):
+        own = named.select(*keys[i:], "person")
+        common = own.groupBy(F.col(first).alias("value")).agg(F.count("*").alias("n")).where(F.col("n") * COMMON_SHARE > total)
+        # Fewer than COMMON_SHARE rows, however large the table.
+        marked = own.join(F.broadcast(common.select("value", F.lit(True).alias("common"))), F.col(first).eqNullSafe(F.col("value")), "left")
+        tasks = 1 + total * 2 ** (len(keys) - 1 - i) // TASK_ROWS
+        for part, by in ((marked.where("common is null"), [first]), (marked.where("common"), [first, "person"])):
+            classes = _classes_of_sets(part.select(*own.columns).repartition(tasks, *by), keys[i:], bits)
+            few = F.col("persons") < least_persons
+            totals = classes.groupBy("members").agg(
+                F.count("*").alias("classes"), F.sum("n").alias("rows"), F.sum(F.when(few, F.col("n")).otherwise(0)).alias("rows_at_risk")
+            )
+            counted = totals if counted is None else counted.unionByName(totals)
+    counted = counted.groupBy("members").agg(*[F.sum(name).alias(name) for name in ("classes", "rows", "rows_at_risk")])
     sets = rows.sparkSession.range(1, everything + 1).select(F.col("id").cast("int").alias("members"))
     full = sets.join(counted, "members", "left").fillna(0, ["classes", "rows_at_risk"])
     member = {c: F.col("members").bitwiseAND(bits[key]) != 0 for c, key in zip(columns, keys)}
@@ -69,15 +75,14 @@ def identifying_sets(rows: DataFrame, columns: Sequence[str], person: str = "per
     )
 
 
-def _without_one_column(classes: DataFrame, bits: dict[str, int]) -> DataFrame:
-    """Classes of all sets with one column less; a column can go if no later one is missing, so each set is built once."""
-    members = F.col("members")
-    may_go = F.filter(F.array(*map(F.lit, bits.values())), lambda bit: members.bitwiseAND(2 * bit - 1) == 2 * bit - 1)
-    fewer = classes.withColumn("gone", F.explode(may_go)).withColumn("members", members - F.col("gone"))
-    kept = [F.when(F.col("gone") != bit, F.col(key)).alias(key) for key, bit in bits.items()]
-    return fewer.select("members", *kept, "n", "people").groupBy("members", *bits).agg(
-        F.sum("n").alias("n"), F.theta_union_agg("people", SKETCH_SIZE).alias("people")
-    )
+def _classes_of_sets(rows: DataFrame, keys: Sequence[str], bits: dict[str, int]) -> DataFrame:
+    """Rows ``n`` and ``persons`` of every class, for all sets of ``keys`` that hold the first one."""
+    first, *others = keys
+    sets = F.explode(F.sequence(F.lit(bits[first]), F.lit(2 * bits[first] - 1)))
+    each = rows.withColumn("members", sets)
+    kept = [F.when(F.col("members").bitwiseAND(bits[key]) != 0, F.col(key)).alias(key) for key in others]
+    of_person = each.select("members", first, *kept, "person").groupBy("members", *keys, "person").agg(F.count("*").alias("n"))
+    return of_person.groupBy("members", *keys).agg(F.sum("n").alias("n"), F.count("*").alias("persons"))
 
 
 def protected_counts(

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from quasimask import jobs
-from quasimask.operators.exposure import identifying_sets, protected_counts, with_person
+from quasimask.operators.exposure import _classes_of_sets, identifying_sets, protected_counts, with_person
 from tests.conftest import data_dir
 
 
@@ -97,3 +97,12 @@ def test_column_sets_without_rows_and_bounds(spark):
     assert sorted(map(tuple, identifying_sets(empty, ["a", "b"]).collect())) == [("a", 1, 0, 0, 0.0), ("a,b", 2, 0, 0, 0.0), ("b", 1, 0, 0, 0.0)]
     with pytest.raises(ValueError):
         identifying_sets(empty, ["a"], least_persons=17)
+
+
+def test_sets_with_the_same_first_column_share_one_shuffle(spark):
+    frame = spark.createDataFrame([("a", "x", "p"), ("a", "y", "q"), ("b", "x", "p")], "c0 string, c1 string, person string")
+    classes = _classes_of_sets(frame.repartition(3, "c0"), ["c0", "c1"], {"c0": 2, "c1": 1})
+    assert sorted((r["members"], r["c0"], r["c1"], r["n"], r["persons"]) for r in classes.where("c0 = 'a'").collect() if r["c1"]) == [
+        (3, "a", "x", 1, 1), (3, "a", "y", 1, 1)
+    ]
+    assert classes._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
