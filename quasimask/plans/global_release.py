@@ -7,7 +7,7 @@ k are dropped.  The level pair follows a policy of k unless given.
 Sweeps and the level grid read the records once: they are reduced to a
 cell table of distinct (location, birth date, category) with row counts,
 and every level pair and k is evaluated on that table.  Only writing the
-kept rows touches the records again.
+kept rows touches the records again, in one join for all releases.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quasimask.functions import hierarchies as H
@@ -27,8 +27,8 @@ from quasimask.operators.transforms import (
     generalize_table,
     mask_identifiers,
 )
-from quasimask.session import materialize
-from quasimask.sources.release_writer import withdraw_release, write_releases
+from quasimask.session import materialize, merge_join
+from quasimask.sources.release_writer import withdraw_release, write_row_releases
 
 # The (k, l) pairs of the standard full-domain sweep; l is only a label here.
 GLOBAL_PAIRS = ((2, 2), (4, 2), (4, 3), (4, 4), (8, 2), (8, 3), (8, 4))
@@ -126,9 +126,14 @@ def cell_classes(cells: DataFrame, location_level: int, date_level: int) -> Data
     return g.groupBy(*QIS3).agg(F.sum("_n").cast("bigint").alias("class_size"))
 
 
-def global_sweep(records: DataFrame, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS) -> DataFrame:
-    """One summary row per (k, l) pair; l is a label and does not change the release."""
-    cells = record_cells(records)
+def global_sweep(
+    records: DataFrame, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS, cells: DataFrame | None = None
+) -> DataFrame:
+    """One summary row per (k, l) pair; l is a label and does not change the release.
+
+    ``cells`` are the :func:`record_cells` of ``records``, if they are already there.
+    """
+    cells = record_cells(records) if cells is None else cells
     out = None
     for k, l in pairs:
         a, b = level_policy(k)
@@ -169,36 +174,41 @@ def global_level_grid(records: DataFrame, ks: Sequence[int] = GRID_KS) -> DataFr
 
 
 def released_together(
-    records: DataFrame, pairs: Sequence[tuple[int, int]], identifiers: Sequence[str] = IDENTIFIERS
+    records: DataFrame,
+    pairs: Sequence[tuple[int, int]],
+    identifiers: Sequence[str] = IDENTIFIERS,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Kept rows of several full-domain releases, tagged with ``k`` and ``l``.
 
-    Pairs sharing a level pair generalise every row the same way, so the
-    records are generalised once per distinct level pair, not once per
-    pair.  Class sizes come from the cell table, and each class carries the
-    list of pairs whose k it meets; one join of the generalised records
-    with that class list and an explode yield every kept row of every pair.
+    Every record carries its values at all levels that the pairs ask for.  The
+    cell table, reduced to these values, gets the class size at each level
+    pair, and one join brings the sizes to the records.  That is stored, and each
+    pair picks its columns and its rows from it.
     The result equals the union of each pair's ``global_release(...).rows``
     with its ``k`` and ``l`` appended.
     """
-    cells = record_cells(records)
-    masked = mask_identifiers(records, identifiers)
-    by_levels: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for k, l in pairs:
-        by_levels.setdefault(level_policy(k), []).append((k, l))
+    cells = record_cells(records) if cells is None else cells
+    levels = list(dict.fromkeys(level_policy(k) for k, _ in pairs))
+    places = {f"_location{a}": H.path_rooted_at(F.col(LOCATION), a) for a in sorted({a for a, _ in levels})}
+    dates = {f"_date{b}": H.date_lenient_at(F.col(BIRTH_DATE), b) for b in sorted({b for _, b in levels})}
+    values = {**places, **dates, SENSITIVE: H.recode_category(F.col(SENSITIVE))}
+    sizes = materialize(cells.withColumns(values).groupBy(*values).agg(F.sum("_n").alias("_n")))
+    for a, b in levels:
+        of_class = Window.partitionBy(f"_location{a}", f"_date{b}", SENSITIVE)
+        sizes = sizes.withColumn(f"_size{a}{b}", F.sum("_n").over(of_class))
+    least = {(a, b): min(k for k, _ in pairs if level_policy(k) == (a, b)) for a, b in levels}
+    kept = F.lit(False)
+    for (a, b), k in least.items():
+        kept = kept | (F.col(f"_size{a}{b}") >= k)
+    generalized = mask_identifiers(records, identifiers).withColumns(values).drop(LOCATION, BIRTH_DATE)
+    rows = materialize(merge_join(generalized, sizes.where(kept).drop("_n"), list(values)))
     out = None
-    for (a, b), group in by_levels.items():
-        size = F.col("class_size")
-        tags = F.filter(
-            F.array(*[F.struct(F.lit(k).cast("int").alias("k"), F.lit(l).cast("int").alias("l")) for k, l in group]),
-            lambda t: size >= t["k"],
-        )
-        classes = materialize(cell_classes(cells, a, b).select(*QIS3, tags.alias("_tags")).where(F.size("_tags") > 0))
-        generalized = generalize_table(masked, a, b)
-        part = (
-            generalized.join(classes, on=list(QIS3), how="inner")
-            .withColumn("_t", F.explode("_tags"))
-            .select(*generalized.columns, "_t.k", "_t.l")
+    for k, l in pairs:
+        a, b = level_policy(k)
+        own = {LOCATION: F.col(f"_location{a}").alias(LOCATION), BIRTH_DATE: F.col(f"_date{b}").alias(BIRTH_DATE)}
+        part = rows.where(F.col(f"_size{a}{b}") >= k).select(
+            *[own.get(c, F.col(c)) for c in records.columns], F.lit(k).cast("int").alias("k"), F.lit(l).cast("int").alias("l")
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -207,17 +217,17 @@ def released_together(
 def run_global_sweep(records: DataFrame, root: str | None, pairs: Sequence[tuple[int, int]] = GLOBAL_PAIRS) -> DataFrame:
     """The sweep job: summaries, and with ``root`` every non-empty release written.
 
-    All non-empty releases are written by one job into ``root/release/k=K/l=L``;
+    Non-empty releases go to ``root/release/k=K/l=L`` as compressed text;
     earlier releases of pairs that keep no row now are emptied.
     """
-    summary = global_sweep(records, pairs)
     if root is None:
-        return summary
-    summary = summary.cache()
+        return global_sweep(records, pairs)
+    cells = materialize(record_cells(records))
+    summary = global_sweep(records, pairs, cells).cache()
     kept = {(r["k"], r["l"]) for r in summary.where(F.col("rows_kept") > 0).select("k", "l").collect()}
     chosen = [(k, l) for k, l in pairs if (k, l) in kept]
     if chosen:
-        write_releases(released_together(records, chosen), f"{root}/release")
+        write_row_releases(released_together(records, chosen, cells=cells), f"{root}/release", chosen)
     for k, l in pairs:
         if (k, l) not in kept:
             withdraw_release(records, f"{root}/release", k, l)
