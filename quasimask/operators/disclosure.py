@@ -28,10 +28,20 @@ def linked_classes(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
         part = mapping.select("o0", "o1", F.struct("q0", "q1").alias(f"c{number}"), *(["_rows"] if number == 0 else []))
         linked = part if linked is None else merge_join(linked, part, ["o0", "o1"])
     names = [f"c{number}" for number in range(len(mappings))]
-    classes = materialize(linked.groupBy(*names).agg(F.sum("_rows").alias("size")))
+    return linkage(linked.groupBy(*names).agg(F.sum("_rows").alias("size")), [(k, l) for k, l, _ in mappings])
+
+
+def linkage(linked: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The measures of :func:`linked_classes` from the linked classes themselves.
+
+    ``linked`` has one row for each linked class: its class in the release of each of ``pairs``
+    (``c0``, ``c1``, ...) and its number of rows, ``size``.
+    """
+    names = [f"c{number}" for number in range(len(pairs))]
+    classes = materialize(linked)
     # One row for each linked class and release; a release class is the distinct values among them.
     each = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.lit(l).alias("l"), F.col(name).alias("class")) for name, (k, l, _) in zip(names, mappings)
+        F.struct(F.lit(k).alias("k"), F.lit(l).alias("l"), F.col(name).alias("class")) for name, (k, l) in zip(names, pairs)
     ]))
     per_class = classes.select(each.alias("of"), "size").groupBy("of.k", "of.l", "of.class").agg(
         F.count("*").alias("linked"), F.sum("size").alias("rows"), F.min("size").alias("smallest"),
@@ -41,7 +51,7 @@ def linked_classes(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
         F.sum("rows").alias("rows"), F.count("*").alias("release_classes"), F.sum("linked").alias("linked_classes"),
         F.sum("below").alias("rows_below_k"), F.min("smallest").alias("smallest_linked_class"),
     )
-    asked = classes.sparkSession.createDataFrame([(k, l) for k, l, _ in mappings], "k int, l int")
+    asked = classes.sparkSession.createDataFrame(list(pairs), "k int, l int")
     full = asked.join(found, ["k", "l"], "left").fillna(0, ["rows", "release_classes", "linked_classes", "rows_below_k"])
     share = F.coalesce(F.try_divide(F.col("rows_below_k").cast("double"), F.col("rows").cast("double")), F.lit(0.0))
     return full.select(

@@ -33,7 +33,12 @@ def linkage_risk(mappings: Sequence[tuple[int, int, DataFrame]]) -> DataFrame:
     release's k (``rows_below_k_linked``), their share, and the smallest
     linked class.
     """
-    return linked_classes(mappings).select(
+    return named_linkage(linked_classes(mappings))
+
+
+def named_linkage(linkage: DataFrame) -> DataFrame:
+    """The columns of :func:`linkage_risk` from those of :func:`quasimask.operators.disclosure.linkage`."""
+    return linkage.select(
         "k",
         "l",
         "rows",
