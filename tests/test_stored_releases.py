@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quasimask import jobs
 from quasimask.session import output_root
+from quasimask.streaming import case_streams as S
 from tests.test_joins_of_releases import plan_of
 from tests.test_local_recoding import records
 
@@ -38,6 +39,14 @@ def test_releases_are_compressed_text(spark, folder, name, rows):
     assert written and all(part.endswith(".csv.gz") for part in written)
 
 
+def test_streamed_release_is_compressed_text(spark, folder, tmp_path):
+    stream = S.file_stream(spark, folder, "case_records", jobs.records(spark, folder).schema)
+    root = f"{tmp_path}/out"
+    S.keep_release(stream, f"{root}/landing", f"{root}/release", f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    written = parts(f"{root}/release")
+    assert written and all(part.endswith(".csv.gz") for part in written)
+
+
 def test_identifiers_are_not_read_for_the_latest_versions(spark, folder):
     read = re.search(r"FileScan parquet \[(.*?)\]", plan_of(jobs._latest_masked(spark, folder)))[1]
     assert "location" in read and "national_id" not in read and "name" not in read
