@@ -31,7 +31,7 @@ def parts(path):
 
 
 @pytest.mark.parametrize(
-    "name, rows", [("local_release_latest", 4), ("cleaned_local_release", 4)]
+    "name, rows", [("local_release_original", 5), ("local_release_latest", 4), ("cleaned_local_release", 4)]
 )
 def test_releases_are_compressed_text(spark, folder, name, rows):
     assert getattr(jobs, name)(spark, folder).count() == rows
