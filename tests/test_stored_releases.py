@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quasimask import jobs
+from quasimask.operators import local_recoding as LR
+from quasimask.plans.local import k_anonymize
 from quasimask.session import output_root
 from quasimask.streaming import case_streams as S
 from tests.test_joins_of_releases import plan_of
@@ -31,7 +33,7 @@ def parts(path):
 
 
 @pytest.mark.parametrize(
-    "name, rows", [("local_release_original", 5), ("local_release_latest", 4), ("cleaned_local_release", 4)]
+    "name, rows", [("local_release", 5), ("local_release_original", 5), ("local_release_latest", 4), ("cleaned_local_release", 4)]
 )
 def test_releases_are_compressed_text(spark, folder, name, rows):
     assert getattr(jobs, name)(spark, folder).count() == rows
@@ -50,3 +52,12 @@ def test_streamed_release_is_compressed_text(spark, folder, tmp_path):
 def test_identifiers_are_not_read_for_the_latest_versions(spark, folder):
     read = re.search(r"FileScan parquet \[(.*?)\]", plan_of(jobs._latest_masked(spark, folder)))[1]
     assert "location" in read and "national_id" not in read and "name" not in read
+
+
+def test_rounds_store_only_classes_that_they_settle(spark, monkeypatch):
+    stored, keep = [], LR.materialize
+    monkeypatch.setattr(LR, "materialize", lambda df, partition_by=None: stored.append((df, partition_by)) or keep(df, partition_by))
+    k_anonymize(records(spark), 2)
+    (phase,) = [df for df, by in stored if by]
+    sizes = [row["_n"] for row in phase.where("_tag != 'state'").collect()]
+    assert sizes and min(sizes) >= 2
