@@ -5,10 +5,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quasimask.operators import local_recoding as LR
 from quasimask.operators.local_recoding import ORIGINAL
 from quasimask.plans import local as L
 from tests.compare import rows_of
 from tests.conftest import data_dir
+from tests.test_joins_of_releases import plan_of
+from tests.test_local_recoding import records
 
 
 def path_at(v: str, level: int) -> str:
@@ -60,3 +63,12 @@ def test_releases_from_one_join_equal_each_release(spark):
         want.update(rows_of(rel.rows.withColumns({"k": F.lit(rel.k).cast("int"), "l": F.lit(rel.l).cast("int")})))
     assert together.columns == [*rels[0].rows.columns, "k", "l"]
     assert Counter(rows_of(together)) == want
+
+
+def test_original_rounds_shuffle_classes_once_each(spark, monkeypatch):
+    stored, keep = [], LR.materialize
+    monkeypatch.setattr(LR, "materialize", lambda df, partition_by=None: stored.append((df, partition_by)) or keep(df, partition_by))
+    L.k_anonymize(records(spark), 2, mode=ORIGINAL)
+    (phase,) = [df for df, by in stored if by]
+    last_round = phase.where("_tag = 'state'")
+    assert plan_of(last_round).count("Exchange hashpartitioning") == 4  # levels 0 to 3
